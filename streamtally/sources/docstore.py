@@ -1,0 +1,49 @@
+"""A document store read by id, kept as bucketed Parquet on shared storage.
+
+``build_doc_store`` writes documents into ``bucket=<crc32(id) mod n>``
+folders with Spark; ``DocStoreClient.fetch`` answers a multi-get by reading
+only the buckets of the requested ids.  It serves the lookup-service path of
+enrichment where no live search service is reachable.
+"""
+
+from __future__ import annotations
+
+import os
+import zlib
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def build_doc_store(docs: DataFrame, path: str, id_col: str = "doc_id", source_col: str = "source",
+                    buckets: int = 64) -> None:
+    out = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
+                      F.pmod(F.crc32(F.encode(F.col(id_col), "UTF-8")), F.lit(buckets)).alias("bucket"))
+    out.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
+class DocStoreClient:
+    """Multi-get of documents by id from a store written by :func:`build_doc_store`."""
+
+    def __init__(self, path: str, buckets: int = 64):
+        self.path = path.replace("file:", "", 1)
+        self.buckets = buckets
+
+    def bucket_of(self, key: str) -> int:
+        return zlib.crc32(key.encode("utf-8")) % self.buckets
+
+    def fetch(self, keys: list) -> dict:
+        import pyarrow.dataset as ds
+        by_bucket: dict[int, list] = {}
+        for k in keys:
+            by_bucket.setdefault(self.bucket_of(k), []).append(k)
+        found = {}
+        for b, ks in by_bucket.items():
+            folder = os.path.join(self.path, f"bucket={b}")
+            if not os.path.isdir(folder):
+                continue
+            table = ds.dataset(folder, format="parquet").to_table(
+                columns=["doc_id", "source"], filter=ds.field("doc_id").isin(ks))
+            for doc_id, source in zip(table.column("doc_id").to_pylist(), table.column("source").to_pylist()):
+                found.setdefault(doc_id, source)
+        return found
