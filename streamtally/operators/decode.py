@@ -32,47 +32,60 @@ def is_json_object(value: Column, parsed: Column) -> Column:
     return (~absent_message(value)) & parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
-def _labels_struct(labels_text: Column) -> tuple[Column, Column]:
-    """Parse the raw ``labels`` text; return (labels struct, is-object flag)."""
-    parsed = F.from_json(labels_text, text_fields(LABEL_NAMES), _JSON_OPTIONS)
-    ok = labels_text.startswith("{") & parsed.isNotNull() & parsed[CORRUPT].isNull()
-    struct = F.when(ok, F.struct(*[parsed[n].alias(n) for n in LABEL_NAMES])).cast(LABELS)
-    return struct, ok
+def materialize(df: DataFrame, names: list[str]) -> DataFrame:
+    """Fix ``names`` as computed columns that later filters cannot be pushed beneath.
+
+    Catalyst pushes a filter below the projection that defines its columns by
+    substituting their expressions, so a filter on a decoded field would parse
+    the message again for every reference.  A one-element ``inline`` is a
+    generator, which filters on its output do not cross: the message is parsed
+    exactly once per row.  It is a per-row step in the same stage, no shuffle.
+    """
+    keep = [c for c in df.columns if c not in names]
+    return df.select(*keep, F.inline(F.array(F.struct(*[F.col(n) for n in names]))))
+
+
+def with_message(df: DataFrame, names, value_col: str = "value") -> DataFrame:
+    """Add ``_msg`` (text leaves of the parsed message) and ``_obj`` (is a JSON object), parsed once."""
+    out = df.withColumn("_msg", parse_text_fields(F.col(value_col), names))
+    out = out.withColumn("_obj", is_json_object(F.col(value_col), F.col("_msg")))
+    return materialize(out, ["_msg", "_obj"])
+
+
+def _with_labels(df: DataFrame, labels_text: str) -> DataFrame:
+    """Add ``_labels`` (12-string struct, null unless ``labels`` is an object) and ``_labels_ok``."""
+    out = df.withColumn("_lab", F.from_json(F.col(labels_text), text_fields(LABEL_NAMES), _JSON_OPTIONS))
+    lab = F.col("_lab")
+    ok = F.coalesce(F.col(labels_text).startswith("{") & lab.isNotNull() & lab[CORRUPT].isNull(), F.lit(False))
+    out = out.withColumn("_labels_ok", ok)
+    out = out.withColumn("_labels", F.when(F.col("_labels_ok"), F.struct(*[lab[n].alias(n) for n in LABEL_NAMES]))
+                         .cast(LABELS))
+    return out.drop("_lab")
 
 
 def with_metric_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the decoded metric fields and a ``_reason`` (null for a good sample).
 
-    Adds ``_labels``, ``_name``, ``_timestamp_text``, ``_value_text``,
-    ``_timestamp`` (UTC) and ``_value`` (bigint, truncated toward zero).
+    Adds ``_labels``, ``_name``, ``_timestamp`` (UTC) and ``_value`` (bigint,
+    truncated toward zero).  Each message and its labels are parsed once.
     """
     value = F.col(value_col)
-    msg = parse_text_fields(value, ["labels", "name", "timestamp", "value"])
-    out = df.withColumn("_msg", msg)
-    labels, labels_ok = _labels_struct(F.col("_msg.labels"))
-    out = out.select(
-        "*",
-        labels.alias("_labels"),
-        labels_ok.alias("_labels_ok"),
-        is_json_object(value, F.col("_msg")).alias("_is_object"),
-        F.col("_msg.name").alias("_name"),
-        F.col("_msg.timestamp").alias("_timestamp_text"),
-        F.col("_msg.value").alias("_value_text"),
-    )
+    out = with_message(df, ["labels", "name", "timestamp", "value"], value_col)
+    out = out.select("*", F.col("_msg.labels").alias("_labels_text"), F.col("_msg.name").alias("_name"),
+                     F.col("_msg.timestamp").alias("_timestamp_text"), F.col("_msg.value").alias("_value_text"))
+    out = _with_labels(out.drop("_msg"), "_labels_text")
     out = out.withColumn("_timestamp", utc_timestamp(F.col("_timestamp_text")))
     out = out.withColumn("_value", truncated_long(F.col("_value_text")))
     reason = (
         F.when(absent_message(value), F.lit("absent"))
-        .when(~F.col("_is_object"), F.lit("malformed"))
+        .when(~F.col("_obj"), F.lit("malformed"))
         .when(~F.col("_labels_ok"), F.lit("no_labels"))
         .when(F.col("_timestamp").isNull(), F.lit("bad_timestamp"))
         .when(F.col("_value").isNull(), F.lit("bad_value"))
     )
-    return out.withColumn("_reason", reason).drop("_msg", "_labels_ok")
-
-
-_METRIC_TEMP = ["_labels", "_is_object", "_name", "_timestamp_text", "_value_text",
-                "_timestamp", "_value", "_reason"]
+    out = out.withColumn("_reason", reason)
+    return materialize(out.select(*df.columns, "_labels", "_name", "_timestamp", "_value", "_reason"),
+                       ["_labels", "_name", "_timestamp", "_value", "_reason"])
 
 
 def decode_traffic(df: DataFrame, on_error: str = "drop") -> DataFrame:
@@ -115,13 +128,13 @@ def decode_raw_metrics(df: DataFrame) -> DataFrame:
     Keeps records whose value is a JSON object; ``labels`` is null when it is
     missing or not an object.
     """
-    value = F.col("value")
-    out = df.withColumn("_msg", parse_text_fields(value, ["labels", "name", "timestamp", "value"]))
-    labels, _ = _labels_struct(F.col("_msg.labels"))
+    out = with_message(df, ["labels", "name", "timestamp", "value"]).filter(F.col("_obj"))
+    out = out.withColumn("_labels_text", F.col("_msg.labels"))
+    out = _with_labels(out, "_labels_text")
     passthrough = [c for c in df.columns if c != "value"]
-    return out.filter(is_json_object(value, F.col("_msg"))).select(
+    return out.select(
         *passthrough,
-        labels.alias("labels"),
+        F.col("_labels").alias("labels"),
         F.col("_msg.name").alias("name"),
         F.col("_msg.timestamp").alias("timestamp"),
         F.col("_msg.value").alias("value"),
@@ -141,11 +154,11 @@ def event_time_from_text(df: DataFrame, value_col: str = "value") -> DataFrame:
     read as UTC); null otherwise.
     """
     value = F.col(value_col)
-    msg = parse_text_fields(value, ["timestamp"])
-    ts = utc_timestamp(msg["timestamp"])
+    out = with_message(df, ["timestamp"], value_col)
+    ts = utc_timestamp(F.col("_msg.timestamp"))
     event_ms = F.when(absent_message(value), F.lit(0).cast("bigint")).otherwise(
-        F.when(is_json_object(value, msg), F.unix_millis(ts)))
-    return df.withColumn("event_ms", event_ms)
+        F.when(F.col("_obj"), F.unix_millis(ts)))
+    return out.withColumn("event_ms", event_ms).drop("_msg", "_obj")
 
 
 def decode_visits(df: DataFrame, on_error: str = "drop") -> DataFrame:
@@ -156,12 +169,11 @@ def decode_visits(df: DataFrame, on_error: str = "drop") -> DataFrame:
     a message that is present but not a JSON object fails the job.
     """
     value = F.col("value")
-    out = df.withColumn("_msg", parse_text_fields(value, ["timeLong", "name", "bizID", "time", "message"]))
-    ok = is_json_object(value, F.col("_msg"))
-    keep = ok
+    out = with_message(df, ["timeLong", "name", "bizID", "time", "message"])
+    keep = F.col("_obj")
     if on_error == "fail":
-        bad = ~ok & ~absent_message(value)
-        keep = F.when(bad, F.raise_error(F.lit("malformed visit message")).cast("boolean")).otherwise(ok)
+        bad = ~F.col("_obj") & ~absent_message(value)
+        keep = F.when(bad, F.raise_error(F.lit("malformed visit message")).cast("boolean")).otherwise(keep)
     passthrough = [c for c in df.columns if c != "value"]
     return out.filter(keep).select(
         *passthrough,
@@ -180,17 +192,16 @@ def event_time_from_millis(df: DataFrame, value_col: str = "value") -> DataFrame
     message or one that is not a JSON object.
     """
     value = F.col(value_col)
-    msg = parse_text_fields(value, ["timeLong"])
+    out = with_message(df, ["timeLong"], value_col)
     event_ms = (F.when(absent_message(value), F.lit(0).cast("bigint"))
-                .when(is_json_object(value, msg),
-                      F.coalesce(integer_or_null(msg["timeLong"]), F.lit(0).cast("bigint"))))
-    return df.withColumn("event_ms", event_ms)
+                .when(F.col("_obj"),
+                      F.coalesce(integer_or_null(F.col("_msg.timeLong")), F.lit(0).cast("bigint"))))
+    return out.withColumn("event_ms", event_ms).drop("_msg", "_obj")
 
 
 def drop_absent_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Keep messages that decode to a JSON object (``{}`` included), unchanged."""
-    value = F.col(value_col)
-    return df.filter(is_json_object(value, parse_text_fields(value, [])))
+    return with_message(df, [], value_col).filter(F.col("_obj")).drop("_msg", "_obj")
 
 
 def extract_user_events(df: DataFrame) -> DataFrame:
@@ -199,16 +210,15 @@ def extract_user_events(df: DataFrame) -> DataFrame:
     One row out per row in: a malformed or absent message gives four nulls, and
     a bad ``productID`` (not an integer, or beyond 32 bits) leaves the others.
     """
-    value = F.col("value")
-    msg = parse_text_fields(value, ["userID", "eventTime", "eventType", "productID"])
-    ok = is_json_object(value, msg)
+    out = with_message(df, ["userID", "eventTime", "eventType", "productID"])
+    ok = F.col("_obj")
     passthrough = [c for c in df.columns if c != "value"]
-    return df.select(
+    return out.select(
         *passthrough,
-        F.when(ok, msg["userID"]).alias("userID"),
-        F.when(ok, msg["eventTime"]).alias("eventTime"),
-        F.when(ok, msg["eventType"]).alias("eventType"),
-        F.when(ok, integer_or_null(msg["productID"], "int")).alias("productID"),
+        F.when(ok, F.col("_msg.userID")).alias("userID"),
+        F.when(ok, F.col("_msg.eventTime")).alias("eventTime"),
+        F.when(ok, F.col("_msg.eventType")).alias("eventType"),
+        F.when(ok, integer_or_null(F.col("_msg.productID"), "int")).alias("productID"),
     )
 
 
