@@ -100,7 +100,7 @@ def watermark_visit_counts(spark: SparkSession, data_dir: str, delay: str = "0 s
     stream = read_topic(spark, path_of(data_dir, "visit_log"), {"maxFilesPerTrigger": "1"})
     visits = (dec.decode_visits(stream).withColumn("event_ts", F.timestamp_millis("timeLong"))
               .withWatermark("event_ts", delay))
-    counts = vi.visits_per_user(visits, "2 seconds")
+    counts = vi.visits_per_user(rec.dedupe_records(visits), "2 seconds")
     query = (counts.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out))
     query.awaitTermination()
