@@ -9,16 +9,22 @@ RECORD_KEY = ["partition", "offset"]
 
 
 def dedupe_records(df: DataFrame, keys=RECORD_KEY) -> DataFrame:
-    """One row per record: rows equal in ``keys`` are copies, keep one.
+    """One row per record: rows equal in ``keys`` are copies of one record.
 
-    Apply after narrowing the rows (decode, then project) so the shuffle on the
-    record key carries a few columns rather than whole message texts; copies
-    decode identically, so the result is the same.  On a stream this needs a
-    watermark and keeps state only within it.
+    Copies are identical rows, and they decode identically, so on a batch this
+    is a ``distinct`` over the columns the caller kept: a hash aggregate with a
+    map-side combine and no sort (``dropDuplicates`` on the key would buffer
+    ``first()`` of every other column in a sort-based aggregate).  Project to
+    the needed columns, keys included, before calling it, so the shuffle
+    carries those columns only.  On a stream this needs a watermark and keeps
+    state only within it.
     """
     if df.isStreaming:
         return df.dropDuplicatesWithinWatermark(list(keys))
-    return df.dropDuplicates(list(keys))
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"record key columns missing: {missing}")
+    return df.distinct()
 
 
 def dedupe_resent_payloads(df: DataFrame) -> DataFrame:

@@ -11,14 +11,20 @@ from streamtally.operators.records import dedupe_records
 from streamtally.operators.windows import window_aggregate
 
 
-def traffic_samples(log: DataFrame, on_error: str = "drop") -> DataFrame:
+def traffic_samples(log: DataFrame, on_error: str = "drop", labels: list[str] | None = None,
+                    columns=("arrival_ts", "name", "timestamp", "value")) -> DataFrame:
     """Good traffic samples of a metric log, one per record.
 
-    Decodes first and removes doubled export rows afterwards, so only decoded
-    columns the caller keeps travel through the record-key shuffle.  Producer
-    re-sends at other offsets are separate records and count again.
+    Decodes first, keeps ``partition``, ``offset``, the chosen ``columns`` and a
+    ``labels`` struct narrowed to ``labels`` (all twelve when None), and only
+    then removes doubled export rows, so the record-key shuffle carries just
+    those columns.  Producer re-sends at other offsets are separate records
+    and count again.
     """
-    return dedupe_records(decode_traffic(log, on_error))
+    decoded = decode_traffic(log, on_error)
+    label_col = F.col("labels") if labels is None else F.struct(
+        *[F.col(f"labels.{n}").alias(n) for n in labels]).alias("labels")
+    return dedupe_records(decoded.select("partition", "offset", *columns, label_col))
 
 
 def traffic_by_isp_business(samples: DataFrame, size: str = "10 seconds",

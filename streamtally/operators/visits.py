@@ -12,9 +12,14 @@ from streamtally.operators.sequences import number_chunk, running_max_before
 from streamtally.operators.windows import window_aggregate
 
 
-def visit_records(log: DataFrame) -> DataFrame:
-    """Decoded visit records, one per (partition, offset), with ``event_ms`` and ``event_ts``."""
-    visits = dedupe_records(decode_visits(log))
+def visit_records(log: DataFrame, columns=("name", "bizID")) -> DataFrame:
+    """Decoded visit records, one per (partition, offset), with ``event_ms`` and ``event_ts``.
+
+    Only ``partition``, ``offset``, ``arrival_ts``, ``timeLong`` and ``columns``
+    pass through the record-key shuffle.
+    """
+    decoded = decode_visits(log).select("partition", "offset", "arrival_ts", "timeLong", *columns)
+    visits = dedupe_records(decoded)
     return (visits.withColumn("event_ms", F.col("timeLong"))
                   .withColumn("event_ts", F.timestamp_millis(F.col("event_ms"))))
 

@@ -27,15 +27,18 @@ from streamtally.sources import topic as src
 ENVELOPE_KEYS = ["partition", "offset", "arrival_ts"]
 
 
-def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.traffic_samples(log(spark, data_dir, "metric_log"))
+def _samples(spark: SparkSession, data_dir: str, labels: list[str] | None = None,
+             columns=("arrival_ts", "value")) -> DataFrame:
+    """Good samples, one per record, carrying only ``columns`` and the ``labels`` named."""
+    return tr.traffic_samples(log(spark, data_dir, "metric_log"), labels=labels, columns=columns)
 
 
 # -- decoding -----------------------------------------------------------------
 
 def decode_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good traffic samples: envelope, nested labels, UTC sample time, integer value."""
-    return _samples(spark, data_dir).select(*ENVELOPE_KEYS, "labels", "name", "timestamp", "value")
+    return _samples(spark, data_dir, None, ("arrival_ts", "name", "timestamp", "value")).select(
+        *ENVELOPE_KEYS, "labels", "name", "timestamp", "value")
 
 
 def decode_traffic_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +55,7 @@ def decode_raw_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """ISP and business beside each good sample's value."""
-    return dec.project_labels(_samples(spark, data_dir)).select(*ENVELOPE_KEYS, "isp", "business", "value")
+    return dec.project_labels(_samples(spark, data_dir, ["isp", "business"])).select(*ENVELOPE_KEYS, "isp", "business", "value")
 
 
 def event_time_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,40 +107,41 @@ def read_metric_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per business and 10 s arrival window, ISP of the window's first record (as coded)."""
-    return tr.traffic_by_business(_samples(spark, data_dir), "10 seconds")
+    return tr.traffic_by_business(_samples(spark, data_dir, ["isp", "business"]), "10 seconds")
 
 
 def traffic_by_isp_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ISP and business and 10 s arrival window."""
-    return tr.traffic_by_isp_business(_samples(spark, data_dir), "10 seconds")
+    return tr.traffic_by_isp_business(_samples(spark, data_dir, ["isp", "business"]), "10 seconds")
 
 
 def traffic_by_sn(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.traffic_by_label(_samples(spark, data_dir), {"sn": F.col("labels.sn")}, "10 seconds")
+    return tr.traffic_by_label(_samples(spark, data_dir, ["sn"]), {"sn": F.col("labels.sn")}, "10 seconds")
 
 
 def traffic_by_uid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.traffic_by_label(_samples(spark, data_dir), {"uid": F.col("labels.uid")}, "10 seconds")
+    return tr.traffic_by_label(_samples(spark, data_dir, ["uid"]), {"uid": F.col("labels.uid")}, "10 seconds")
 
 
 def traffic_by_city_device(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = {"city": F.col("labels.city"), "device": F.col("labels.device")}
-    return tr.traffic_by_label(_samples(spark, data_dir), keys, "1 minute")
+    return tr.traffic_by_label(_samples(spark, data_dir, ["city", "device"]), keys, "1 minute")
 
 
 def traffic_by_hostname_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.traffic_by_label(_samples(spark, data_dir), {"hostname": F.col("labels.hostname")},
+    return tr.traffic_by_label(_samples(spark, data_dir, ["hostname"]), {"hostname": F.col("labels.hostname")},
                                "1 minute", with_samples=True)
 
 
 def traffic_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ISP and business per 10 s window of the sample's own time; late samples count."""
-    return tr.traffic_by_isp_business(_samples(spark, data_dir), "10 seconds", time_col="timestamp")
+    return tr.traffic_by_isp_business(_samples(spark, data_dir, ["isp", "business"], ("timestamp", "value")), "10 seconds",
+                                    time_col="timestamp")
 
 
 def traffic_sliding_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ISP and business over 1-minute windows starting every 10 s."""
-    return tr.traffic_by_isp_business(_samples(spark, data_dir), "1 minute", slide="10 seconds")
+    return tr.traffic_by_isp_business(_samples(spark, data_dir, ["isp", "business"]), "1 minute", slide="10 seconds")
 
 
 def traffic_hourly(samples: DataFrame) -> DataFrame:
@@ -151,7 +155,7 @@ def traffic_hourly(samples: DataFrame) -> DataFrame:
 
 def traffic_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly sums, sample and distinct-host counts, written as a table partitioned by hour."""
-    rollup = traffic_hourly(_samples(spark, data_dir)).withColumn(
+    rollup = traffic_hourly(_samples(spark, data_dir, ["isp", "business", "hostname"])).withColumn(
         "hour", F.date_format("window_start", "yyyy-MM-dd-HH"))
     path = work_dir(spark, "hourly-rollup")
     rollup.write.mode("overwrite").partitionBy("hour").parquet(path)
@@ -162,7 +166,7 @@ def traffic_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_share_by_isp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ISP's share of the hour's traffic; the total is a window over a few rows per hour."""
     from pyspark.sql import Window
-    flat = _samples(spark, data_dir).select("arrival_ts", F.col("labels.isp").alias("isp"), "value")
+    flat = _samples(spark, data_dir, ["isp"]).select("arrival_ts", F.col("labels.isp").alias("isp"), "value")
     sums = window_aggregate(flat, ["isp"], "arrival_ts", "1 hour", [F.sum("value").alias("value")])
     total = F.sum("value").over(Window.partitionBy("window_start"))
     return sums.withColumn("share", F.when(total != 0, F.col("value") / total))
@@ -170,7 +174,7 @@ def traffic_share_by_isp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(isp,business,sum)`` lines per 10 s window, written to a text folder and read back."""
-    sums = tr.traffic_by_isp_business(_samples(spark, data_dir), "10 seconds")
+    sums = tr.traffic_by_isp_business(_samples(spark, data_dir, ["isp", "business"]), "10 seconds")
     path = work_dir(spark, "traffic-lines")
     write_text(sums.select("isp", "business", "value"), path, batch_id=0)
     return read_text(spark, path)
@@ -186,7 +190,7 @@ def _store_with_snapshot(spark: SparkSession, data_dir: str) -> str:
 
 def traffic_store_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the traffic key-value table from the whole log in one batch (overwrite)."""
-    sums = tr.traffic_by_isp_business(_samples(spark, data_dir), "10 seconds")
+    sums = tr.traffic_by_isp_business(_samples(spark, data_dir, ["isp", "business"]), "10 seconds")
     path = work_dir(spark, "kv-backfill")
     tr.to_kv_records(sums).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -227,18 +231,20 @@ def resume_from_checkpoint(spark: SparkSession, data_dir: str,
 # -- analytics ----------------------------------------------------------------
 
 def approx_traffic_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    flat = _samples(spark, data_dir).select("arrival_ts", F.col("labels.business").alias("business"), "value")
+    flat = _samples(spark, data_dir, ["business"]).select("arrival_ts", F.col("labels.business").alias("business"),
+                                                         "value")
     return an.approx_quantiles(flat, ["business"], "value", "arrival_ts", "1 hour")
 
 
 def approx_distinct_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    flat = _samples(spark, data_dir).select("arrival_ts", F.col("labels.business").alias("business"),
+    flat = _samples(spark, data_dir, ["business", "hostname"], ("arrival_ts",)).select(
+        "arrival_ts", F.col("labels.business").alias("business"),
                                             F.col("labels.hostname").alias("hostname"))
     return an.approx_distinct(flat, ["business"], "hostname", "arrival_ts", "1 hour", "hosts")
 
 
 def _minute_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    sums = tr.traffic_by_isp_business(_samples(spark, data_dir), "1 minute")
+    sums = tr.traffic_by_isp_business(_samples(spark, data_dir, ["isp", "business"]), "1 minute")
     return an.fill_windows(sums.select("window_start", "isp", "business", "value"), ["isp", "business"],
                            "1 minute")
 
@@ -267,7 +273,8 @@ def host_traffic_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed:
     from pyspark.ml.feature import VectorAssembler
     from pyspark.sql import Window
 
-    samples = _samples(spark, data_dir).filter(F.col("labels.hostname").isNotNull())
+    samples = _samples(spark, data_dir, ["hostname", "business"], ("value",)).filter(
+        F.col("labels.hostname").isNotNull())
     flat = samples.select(F.col("labels.hostname").alias("hostname"),
                           F.lower(F.trim(F.col("labels.business"))).alias("business"),
                           F.abs(F.col("value")).alias("value"))
@@ -297,10 +304,12 @@ def host_traffic_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed:
 
 def partition_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, bytes and offset range per topic partition per arrival minute."""
-    records = rec.dedupe_records(log(spark, data_dir, "metric_log"))
+    sized = log(spark, data_dir, "metric_log").select(
+        "partition", "offset", "arrival_ts", F.coalesce(F.octet_length("value"), F.lit(0)).alias("size"))
+    records = rec.dedupe_records(sized)
     return window_aggregate(records, ["partition"], "arrival_ts", "1 minute", [
         F.count(F.lit(1)).alias("records"),
-        F.sum(F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint")).alias("bytes"),
+        F.sum(F.col("size").cast("bigint")).alias("bytes"),
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset")])
 
 
@@ -310,7 +319,7 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition and arrival minute: samples, largest lag and samples over a minute late."""
-    flat = _samples(spark, data_dir).select(
+    flat = _samples(spark, data_dir, [], ("arrival_ts", "timestamp")).select(
         "partition", "arrival_ts",
         (F.unix_millis("arrival_ts") - F.unix_millis("timestamp")).alias("lag_ms"))
     return window_aggregate(flat, ["partition"], "arrival_ts", "1 minute", [
@@ -320,7 +329,7 @@ def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_down_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive samples per host with status ``down``."""
-    samples = _samples(spark, data_dir).select(
+    samples = _samples(spark, data_dir, ["hostname", "status"], ("timestamp",)).select(
         F.col("labels.hostname").alias("hostname"), "timestamp", "partition", "offset",
         F.col("labels.status").alias("status"))
     return an.status_runs(samples)
