@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.session import configure
-from streamtally.sources.topic import read_log
+from streamtally.sources.topic import read_log, spread_splits
 
 
 def path_of(data_dir: str, name: str) -> str:
@@ -16,7 +16,7 @@ def path_of(data_dir: str, name: str) -> str:
 def log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored message log (``metric_log``, ``visit_log``, ``user_event_log``) as an envelope."""
     configure(spark)
-    return read_log(spark, path_of(data_dir, name))
+    return spread_splits(read_log(spark, path_of(data_dir, name)))
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

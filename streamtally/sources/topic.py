@@ -55,6 +55,20 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return _envelope(spark.read.schema(ENVELOPE).parquet(path))
 
 
+def spread_splits(df: DataFrame, min_splits: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer than ``min_splits`` splits over that many tasks.
+
+    A log stored as one large row group is one task; JSON decoding is the
+    per-row cost, so such a scan is spread round-robin before decoding.  A scan
+    that already has enough splits (every large log) is returned unchanged, so
+    this never adds a shuffle at scale.  Default: half the cores.
+    """
+    want = min_splits or max(2, df.sparkSession.sparkContext.defaultParallelism // 2)
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def read_topic(spark: SparkSession, topic: str, options: dict | None = None) -> DataFrame:
     """Stream a topic from its earliest position into the envelope.
 
