@@ -58,3 +58,21 @@ def window_apply(df: DataFrame, keys: Iterable, time_col: str, size: str, order:
     rows = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order + fields])))
     out = window_aggregate(df, keys, time_col, size, [rows.alias("_rows")])
     return out.withColumn("result", fn(F.col("_rows"))).drop("_rows")
+
+
+def tumble_by_event_time(df: DataFrame, keys: Iterable, size: str, aggs: list[Column],
+                         time_col: str = "event_ts") -> DataFrame:
+    """Fixed windows on the record's own time; on a stream, emitted once the watermark passes."""
+    return window_aggregate(df, keys, time_col, size, aggs)
+
+
+def tumble_by_arrival(df: DataFrame, keys: Iterable, size: str, aggs: list[Column],
+                      time_col: str = "arrival_ts") -> DataFrame:
+    """Fixed windows on arrival time, the replayable stand-in for processing time."""
+    return window_aggregate(df, keys, time_col, size, aggs)
+
+
+def slide_by_arrival(df: DataFrame, keys: Iterable, size: str, every: str, aggs: list[Column],
+                     time_col: str = "arrival_ts") -> DataFrame:
+    """Overlapping arrival-time windows of ``size`` starting every ``every``."""
+    return window_aggregate(df, keys, time_col, size, aggs, slide=every)

@@ -24,6 +24,7 @@ from streamtally.sinks import store as kv
 from streamtally.sinks.text import write_text
 from streamtally.sources.topic import read_topic
 from streamtally.streaming.runner import run_until_done, start
+from streamtally.streaming.watermark import with_watermark
 
 
 def traffic_job(spark: SparkSession, topic: str, store: str, checkpoint: str,
@@ -37,7 +38,7 @@ def traffic_job(spark: SparkSession, topic: str, store: str, checkpoint: str,
     takes the ISP of each window's first record.
     """
     stream = read_topic(spark, topic, topic_options)
-    samples = dedupe_records(dec.decode_traffic(stream).withWatermark("arrival_ts", delay))
+    samples = dedupe_records(with_watermark(dec.decode_traffic(stream), "arrival_ts", delay))
     sums = traffic_by_business(samples, size) if as_coded else traffic_by_isp_business(samples, size)
 
     def on_batch(df: DataFrame, epoch: int) -> None:
