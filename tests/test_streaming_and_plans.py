@@ -53,3 +53,13 @@ def test_start_position_filter_reaches_the_scan(spark, sf_dir):
 def test_tokenize_and_decode_do_not_shuffle(spark, sf_dir):
     tokens = feeds.tokenize_space(spark, sf_dir)
     assert "Exchange" not in tokens._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_command_line_traffic_job_equals_backfill(spark, data_root, scratch):
+    from streamtally.__main__ import main
+    data_dir = os.path.join(data_root, "sf0.001")
+    main(["traffic", "--topic", os.path.join(data_dir, "metric_log.parquet"), "--store", f"{scratch}/kv",
+          "--checkpoint", f"{scratch}/ckpt", "--size", "10 seconds", "--once"])
+    streamed = {(r.key, r.value) for r in kv.read_kv(spark, f"{scratch}/kv").collect()}
+    batch = {(r.key, r.value) for r in metrics.traffic_store_backfill(spark, data_dir).collect()}
+    assert streamed == batch
