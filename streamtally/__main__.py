@@ -53,8 +53,6 @@ def main(argv=None) -> None:
     elif args.job == "visits":
         query = jobs.visit_count_job(spark, args.topic, args.out, args.checkpoint, size=args.size,
                                      topic_options=opts, available_now=args.once)
-        if args.once:
-            jobs.write_visit_lines(jobs.visit_counts(spark, args.out), f"{args.out}/lines")
     else:
         docs = spark.read.parquet(args.docs)
         query = jobs.enrichment_job(spark, args.topic, docs, args.out, args.checkpoint,

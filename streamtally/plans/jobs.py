@@ -57,10 +57,10 @@ def visit_count_job(spark: SparkSession, topic: str, out: str, checkpoint: str,
     """Visit topic → drop late records (per-record watermark per partition) → counts per user and window.
 
     Each batch: decode, apply the late rule seeded with every partition's
-    largest event time so far (a tiny state table in ``out/state``), and add
-    the batch's counts to ``out/counts``.  Both are written per batch id, so a
-    replay is harmless.  :func:`visit_counts` reads the totals and
-    :func:`write_visit_lines` writes the ``(name,count)`` lines.
+    largest event time so far (a tiny state table in ``out/state``), add
+    the batch's counts to ``out/counts`` and write the ``(name,count)`` lines
+    of the windows the batch closed to ``out/lines``.  All are written per
+    batch id, so a replay is harmless.  :func:`visit_counts` reads the totals.
     """
     stream = read_topic(spark, topic, topic_options).withWatermark("arrival_ts", delay)
     stream = dedupe_records(stream)
@@ -79,9 +79,11 @@ def visit_count_job(spark: SparkSession, topic: str, out: str, checkpoint: str,
                         .agg(F.max("max_event_ms").alias("max_event_ms")))
             kv.upsert(seen, state_path, epoch, ["partition"])
             counts = visits_per_user(marked.filter(~F.col("late")), size)
-            counts.write.mode("overwrite").parquet(f"{counts_path}/batch={epoch}")
+            (counts.withColumn("hour", F.date_format("window_start", "yyyy-MM-dd-HH"))
+                   .write.mode("overwrite").partitionBy("hour").parquet(f"{counts_path}/batch={epoch}"))
         finally:
             marked.unpersist()
+        _write_closed_lines(spark, out, epoch, prior)
 
     query = start(stream, checkpoint, on_batch, "append", available_now, processing_time="5 seconds")
     if available_now:
@@ -89,6 +91,35 @@ def visit_count_job(spark: SparkSession, topic: str, out: str, checkpoint: str,
     return query
 
 
+def _watermark(state) -> int | None:
+    """The operator watermark: the least of the partitions' largest event times (one small row)."""
+    if state is None:
+        return None
+    row = state.agg(F.min("max_event_ms").alias("wm")).first()
+    return row["wm"] if row else None
+
+
+def _write_closed_lines(spark: SparkSession, out: str, epoch: int, prior) -> None:
+    """Write ``(name,count)`` lines for the windows this batch closed.
+
+    A window closes once every partition seen so far has passed its end
+    (end - 1 <= watermark); later records for it are late and dropped, so its
+    count is final.  Counts are partitioned by hour, so reading the closed
+    windows prunes to the hours they span.
+    """
+    before, after = _watermark(prior), _watermark(_read_state(spark, f"{out}/state", epoch + 1))
+    if after is None or (before is not None and after <= before):
+        return
+    counts = spark.read.option("basePath", f"{out}/counts").parquet(f"{out}/counts")
+    end_ms = F.unix_millis("window_end") - F.lit(1)
+    closed = end_ms <= F.lit(after)
+    if before is not None:
+        closed = closed & (end_ms > F.lit(before))
+        counts = counts.filter(F.col("hour") >= F.date_format(F.timestamp_millis(F.lit(before)), "yyyy-MM-dd-HH"))
+    totals = (counts.filter(closed).groupBy("window_start", "name").agg(F.sum("count").alias("count")))
+    write_text(totals, f"{out}/lines", tuple_line(F.col("name"), F.col("count")), batch_id=epoch)
+
+
 def _read_state(spark: SparkSession, path: str, epoch: int):
     from py4j.protocol import Py4JJavaError
     from pyspark.errors import AnalysisException
@@ -101,7 +132,11 @@ def _read_state(spark: SparkSession, path: str, epoch: int):
 
 
 def visit_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Total counts per window and name over all batches of a visit job, with lines."""
+    """Total counts per window and name over all batches of a visit job, with lines.
+
+    Includes windows still open when the job stopped; the text folder holds
+    only windows that closed.
+    """
     counts = spark.read.option("basePath", f"{out}/counts").parquet(f"{out}/counts")
     total = counts.groupBy("window_start", "window_end", "name").agg(F.sum("count").alias("count"))
     return total.withColumn("line", tuple_line(F.col("name"), F.col("count")))

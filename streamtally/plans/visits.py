@@ -83,7 +83,6 @@ def visit_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "visit-job")
     jobs.visit_count_job(spark, path_of(data_dir, "visit_log"), out, work_dir(spark, "visit-ckpt"))
     counts = jobs.visit_counts(spark, out)
-    jobs.write_visit_lines(counts, f"{out}/lines")
     return counts.select("window_start", "window_end", "name", "count",
                          tuple_line(F.col("name"), F.col("count")).alias("line"))
 

@@ -63,3 +63,14 @@ def test_command_line_traffic_job_equals_backfill(spark, data_root, scratch):
     streamed = {(r.key, r.value) for r in kv.read_kv(spark, f"{scratch}/kv").collect()}
     batch = {(r.key, r.value) for r in metrics.traffic_store_backfill(spark, data_dir).collect()}
     assert streamed == batch
+
+
+def test_visit_job_writes_lines_of_closed_windows_only(spark, sf_dir, scratch):
+    from streamtally.plans.tables import path_of
+    from streamtally.sinks.text import read_text
+    jobs.visit_count_job(spark, path_of(sf_dir, "visit_log"), f"{scratch}/out", f"{scratch}/ckpt")
+    counts = jobs.visit_counts(spark, f"{scratch}/out")
+    lines = sorted(r.line for r in read_text(spark, f"{scratch}/out/lines").collect())
+    state = spark.read.parquet(f"{scratch}/out/state").groupBy().agg(F.min("max_event_ms")).first()[0]
+    closed = counts.filter(F.unix_millis("window_end") - 1 <= state)
+    assert lines and lines == sorted(r.line for r in closed.collect())
