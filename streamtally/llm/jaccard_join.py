@@ -5,12 +5,12 @@ sum over groups of the smaller of two counts bounds the overlap of two documents
 without a look at their shingles.
 
 1. *Families.*  Two linked sets of at most ``n`` shingles differ in fewer than ``m`` of them, with ``m`` known from
-   ``n`` and the limit.  The groups are divided into ``m`` blocks, so linked points agree on all counts of some
-   block.  Points that agree on a block are joined to families; links never cross families.
-2. *R-tree.*  Each family is packed into leaves, which keep the largest count of each group.  A point is compared
-   with a leaf, then with the leaf's points, by the summed minima; surviving pairs are verified on their shingles.
-   A family beyond ``CHUNK`` points or ``CHUNK_SHINGLES`` shingles is dealt into chunks, and each pair of chunks is a
-   task of its own, so every pair is still looked at.  A task returns a spanning forest of its links, not all of them.
+   ``n`` and the limit.  The groups are divided into ``m`` blocks or a few more, so linked points agree on all counts of
+   some block.  Points that agree on a block are joined to families; links never cross families.
+2. *R-tree.*  Each family's points are packed into leaves by size, which keep the largest count of each group.  A point is
+   compared with a leaf, then with the leaf's points, by the summed minima.  What this joins makes smaller families,
+   in which surviving pairs are verified on their shingles.  A large family is dealt into chunks, and each pair of chunks is
+   a task of its own, so every pair is still looked at.  A task returns a spanning forest of its links, not all of them.
 3. Connected components of the links group the documents.
 """
 
@@ -29,10 +29,13 @@ from streamtally.llm.graph import components
 
 LOWER = bytes.maketrans(UPPER.encode(), UPPER.lower().encode())
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
-CLASS = 1.25  # sizes of one class differ by less than this factor
-COORDINATES = 128
+CLASS = 1.5  # sizes of one class differ by less than this factor
+COORDINATES = 256
 LEAF = 32
-CHUNK = 2000
+KEY_BITS = np.uint64((1 << 48) - 1)  # keys that meet by chance cost time only, and short ones shuffle faster
+COMMON = 32  # documents from which on a block is common
+POINTS = 20_000  # points of a family in one chunk
+CHUNK = 2000  # the same where shingles are verified, and their shingles
 CHUNK_SHINGLES = 2_000_000
 
 
@@ -57,32 +60,36 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(out)
 
 
-def _classes(n: int, limit: float) -> Iterator[tuple[int, int]]:
-    """(class, blocks) under which a set of ``n`` shingles meets all that it can link with.
+def _classes(n: int, limit: float) -> Iterator[tuple[int, int, int]]:
+    """(class, blocks, spare) under which a set of ``n`` shingles meets all that it can link with.
 
     The larger of two linked sets names the class, so the smaller one also joins the next class if that is in reach.
+    Linked sets differ in fewer blocks than there are, by more than ``spare``.
     """
     low = 1
     while low <= n / limit + 1e-9:
         high = max(low + 1, int(low * CLASS))  # first size of the next class
         if n < high:
-            yield low, int(2 * (high - 1) * (1 - limit) / (1 + limit) + 1e-9) + 1
+            differ = int(2 * (high - 1) * (1 - limit) / (1 + limit) + 1e-9)
+            spare = 1 + differ // 16 if differ else 0
+            yield low, differ + 1 + spare, spare
         low = high
 
 
-def block_keys(own: np.ndarray, limit: float) -> np.ndarray:
-    """A key for each block of the point's groups, in each class: equal if all counts of the block are."""
-    keys = []
-    for low, blocks in _classes(len(own), limit):
+def block_keys(own: np.ndarray, limit: float) -> tuple[np.ndarray, int]:
+    """A key for each block of the point's groups, in each class: equal if all counts of the block are; and ``spare``."""
+    keys, spares = [], []
+    for low, blocks, spare in _classes(len(own), limit):
         block = ((own >> np.uint64(33)) % np.uint64(blocks)).astype(np.int64)
         # The sum of one random number for each shingle's group hashes the counts of the groups.
         group = _mix((own & np.uint64(0xFFFF)) + np.uint64(1))
         order = np.argsort(block, kind="stable")
-        starts = np.searchsorted(block[order], np.arange(blocks))
+        starts = np.searchsorted(block[order], np.arange(blocks + 1))
         total = np.concatenate([[np.uint64(0)], np.cumsum(group[order], dtype=np.uint64)])
-        sums = total[np.append(starts[1:], len(own))] - total[starts]
-        keys.append(_mix(sums + _mix(np.arange(blocks, dtype=np.uint64) + np.uint64(low) * np.uint64(1 << 32))))
-    return np.concatenate(keys)
+        sums = total[starts[1:]] - total[starts[:-1]]
+        keys.append(KEY_BITS & _mix(sums + _mix(np.arange(blocks, dtype=np.uint64) + np.uint64(low) * np.uint64(1 << 32))))
+        spares.append(spare)
+    return np.concatenate(keys), min(spares)
 
 
 def _set_id(own: np.ndarray) -> int:
@@ -97,10 +104,11 @@ def _points(size: int, limit: float):
                 rows = batch.slice(part, 512)
                 sets = [shingles(t.as_py(), size) for t in rows.column(1)]
                 ids = pa.array(np.array([_set_id(s) for s in sets], np.uint64).view(np.int64), mask=np.array([len(s) == 0 for s in sets]))
-                keys = [block_keys(s, limit).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
+                keys = [block_keys(s, limit) if len(s) else (s, 0) for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), ids, pa.array([len(s) for s in sets], pa.int64()), _lists(keys, pa.int64())],
-                    ["row", "set", "n_shingles", "keys"])
+                    [rows.column(0), ids, pa.array([len(s) for s in sets], pa.int64()), pa.array([spare for _, spare in keys], pa.int32()),
+                     _lists([k.view(np.int64) for k, _ in keys], pa.int64())],
+                    ["row", "set", "n_shingles", "spare", "keys"])
     return run
 
 
@@ -109,19 +117,25 @@ def _lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays), kind))
 
 
-def tree_links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, limit: float) -> list[tuple[int, int]]:
-    """A spanning forest of the links among ``sets``, comparing those marked ``left`` with those marked ``right``."""
-    sizes = np.array([len(s) for s in sets])
+def _point(own: np.ndarray) -> np.ndarray:
+    return np.bincount((own & np.uint64(COORDINATES - 1)).astype(np.int64), minlength=COORDINATES).astype(np.int32)
+
+
+def tree_links(points: np.ndarray, left: np.ndarray, right: np.ndarray, limit: float, sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
+    """A spanning forest of the links between the points marked ``left`` and those marked ``right``.
+
+    With ``sets``, pairs that the bound lets through are verified; without, they all count as links.
+    """
+    sizes = points.sum(axis=1)
     order = np.argsort(sizes, kind="stable")
-    points = np.stack([np.bincount((s & np.uint64(COORDINATES - 1)).astype(np.int64), minlength=COORDINATES) for s in sets]).astype(np.int32)
     inner = order[right[order]]
     leaves = [inner[i:i + LEAF] for i in range(0, len(inner), LEAF)]
     if not leaves:
         return []
     tops = np.stack([points[x].max(axis=0) for x in leaves])
-    least = np.array([sizes[x].min() for x in leaves])
-    most = np.array([sizes[x].max() for x in leaves])
-    root = np.arange(len(sets))
+    least = np.array([sizes[x[0]] for x in leaves])
+    most = np.array([sizes[x[-1]] for x in leaves])
+    root = np.arange(len(points))
 
     def find(i: int) -> int:
         while root[i] != i:
@@ -133,31 +147,65 @@ def tree_links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, limi
     links = []
     for q in order[left[order]]:
         n = sizes[q]
-        near = (most >= n * limit - 1e-9) & (least <= n / limit + 1e-9)
-        near[near] = np.minimum(tops[near], points[q]).sum(axis=1) >= share * (n + least[near]) - 1e-9
-        for leaf in np.flatnonzero(near):
-            members = leaves[leaf]
-            bound = np.minimum(points[members], points[q]).sum(axis=1)
-            for p in members[(bound >= share * (n + sizes[members]) - 1e-9) & (members != q)]:
-                if find(p) == find(q):
-                    continue
+        # Leaves are in order of size, so those with sizes in reach are neighbours.
+        first, last = np.searchsorted(most, n * limit - 1e-9), np.searchsorted(least, n / limit + 1e-9, side="right")
+        near = first + np.flatnonzero(np.minimum(tops[first:last], points[q]).sum(axis=1) >= share * (n + least[first:last]) - 1e-9)
+        if not len(near):
+            continue
+        members = np.concatenate([leaves[leaf] for leaf in near])
+        bound = np.minimum(points[members], points[q]).sum(axis=1)
+        for p in members[(bound >= share * (n + sizes[members]) - 1e-9) & (members != q)]:
+            if find(p) == find(q):
+                continue
+            if sets is not None:
                 both = len(np.intersect1d(sets[p], sets[q], assume_unique=True))
-                if both >= limit * (n + sizes[p] - both) - 1e-9:
-                    root[find(p)] = find(q)
-                    links.append((int(q), int(p)))
+                if both < limit * (n + sizes[p] - both) - 1e-9:
+                    continue
+            root[find(p)] = find(q)
+            links.append((int(q), int(p)))
     return links
 
 
-def _family_links(limit: float):
+def _family_links(limit: float, verify: bool):
     def run(rows: pa.Table) -> pa.Table:
         ids = rows.column("set").to_numpy()
-        sets = [np.asarray(s.values.to_numpy(zero_copy_only=False)).view(np.uint64) for s in rows.column("shingles")]
         side, i, j = (rows.column(c).to_numpy() for c in ("chunk", "i", "j"))
-        links = tree_links(sets, side == i, side == j, limit)
+        values = [np.asarray(s.values.to_numpy(zero_copy_only=False)) for s in rows.column("shape")]
+        sets = [v.view(np.uint64) for v in values] if verify else None
+        points = np.stack([_point(s) for s in sets] if verify else values).astype(np.int32)
+        links = tree_links(points, side == i, side == j, limit, sets)
         return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()), "b": pa.array([ids[b] for _, b in links], pa.int64())})
     return run
 
 
+def _shapes(size: int, verify: bool):
+    """Each text's set with its shingles, or with its point only."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in range(0, batch.num_rows, 512):
+                own = [s for t in batch.slice(part, 512).column(0) if len(s := shingles(t.as_py(), size))]
+                if own:
+                    ids = np.array([_set_id(s) for s in own], np.uint64).view(np.int64)
+                    shapes = _lists([s.view(np.int64) for s in own], pa.int64()) if verify else _lists([_point(s) for s in own], pa.int32())
+                    yield pa.RecordBatch.from_arrays([pa.array(ids), shapes], ["set", "shape"])
+    return run
+
+
+def _links(texts: DataFrame, family: DataFrame, sizes: DataFrame, size: int, limit: float, verify: bool) -> DataFrame:
+    """Links (a, b) within each family (id, component), found by a tree over each pair of its chunks."""
+    members = family.join(sizes, family["id"] == sizes["set"]).select("set", "component", "n")
+    most = CHUNK if verify else POINTS
+    chunks = members.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / most), F.ceil(F.sum("n") / CHUNK_SHINGLES) if verify else F.lit(1)).cast("int").alias("chunks"))
+    members = small_side(materialize(members.join(chunks, "component").select(
+        F.col("set").alias("own"), "component", "chunks", F.pmod(F.xxhash64("set"), "chunks").cast("int").alias("chunk"))))
+    shapes = texts.select("text").mapInArrow(_shapes(size, verify), f"set long, shape array<{'long' if verify else 'int'}>")
+    # Copies have one set; one of them stands for all.
+    own = shapes.join(members, shapes["set"] == members["own"]).drop("own").dropDuplicates(["set"])
+    pairs = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda k: F.struct(F.least(k, "chunk").alias("i"), F.greatest(k, "chunk").alias("j")))
+    dealt = own.withColumn("pair", F.explode(pairs)).select("component", "set", "shape", "chunk", "pair.i", "pair.j")
+    return dealt.groupBy("component", "i", "j").applyInArrow(_family_links(limit, verify), "a long, b long")
+
+
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 3, limit: float = 0.9) -> DataFrame:
     """Rows of (doc_id, n_shingles, component_id), one for each row of ``docs``.
 
@@ -167,24 +215,12 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     the smallest unless its group has no other.
     """
     texts = docs.select(F.col(doc_id).alias("row"), F.col(text).alias("text"))
-    points = materialize(texts.mapInArrow(_points(size, limit), f"row {dict(docs.dtypes)[doc_id]}, set long, n_shingles long, keys array<long>"))
-    keys = points.select(F.explode("keys").alias("key"), "set")
-    shared = keys.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").select("key", "low")
-    shared = small_side(materialize(shared))
-    family = components(keys.join(shared, "key").where("set <> low").select(F.col("set").alias("a"), F.col("low").alias("b")).distinct())
-    family = materialize(family)
-
-    # One document stands for each set of a family.
-    sizes = points.where("set is not null").groupBy("set").agg(F.min("row").alias("row"), F.max("n_shingles").alias("n"))
-    members = family.join(sizes, family["id"] == sizes["set"]).select("set", "component", "n")
-    chunks = members.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / CHUNK), F.ceil(F.sum("n") / CHUNK_SHINGLES)).cast("int").alias("chunks"))
-    members = small_side(materialize(members.join(chunks, "component").select(
-        F.col("set").alias("own"), "component", "chunks", F.pmod(F.xxhash64("set"), "chunks").cast("int").alias("chunk"))))
-    own = _shingles_of(texts, members, size)
-    pairs = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda k: F.struct(F.least(k, "chunk").alias("i"), F.greatest(k, "chunk").alias("j")))
-    dealt = own.withColumn("pair", F.explode(pairs)).select("component", "set", "shingles", "chunk", "pair.i", "pair.j")
-    links = dealt.groupBy("component", "i", "j").applyInArrow(_family_links(limit), "a long, b long")
-    groups = components(materialize(links))
+    points = materialize(texts.mapInArrow(_points(size, limit), f"row {dict(docs.dtypes)[doc_id]}, set long, n_shingles long, spare int, keys array<long>"))
+    family = materialize(components(_near(points)))
+
+    sizes = points.where("set is not null").groupBy("set").agg(F.max("n_shingles").alias("n"))
+    family = materialize(components(materialize(_links(texts, family, sizes, size, limit, verify=False))))
+    groups = components(materialize(_links(texts, family, sizes, size, limit, verify=True)))
 
     named = points.join(groups.withColumnRenamed("id", "set"), "set", "left").select("row", "n_shingles", F.coalesce("component", "set").alias("component"))
     lowest = named.where("component is not null").groupBy("component").agg(F.min("row").alias("component_id"))
@@ -192,22 +228,20 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.col("row").alias(doc_id), "n_shingles", F.coalesce("component_id", "row").alias("component_id"))
 
 
-def _shingles_of(texts: DataFrame, members: DataFrame, size: int) -> DataFrame:
-    """The shingles of each member set, taken from one of the texts that have it."""
-    sets = texts.select(F.lit(0).cast("long").alias("set"), "text").mapInArrow(_named_sets(size), "set long, shingles array<long>")
-    return sets.join(members, sets["set"] == members["own"]).drop("own").dropDuplicates(["set"])
+def _near(points: DataFrame) -> DataFrame:
+    """Edges (a, b) that join all sets that may be linked.
 
-
-def _named_sets(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in range(0, batch.num_rows, 512):
-                own = [shingles(t.as_py(), size) for t in batch.slice(part, 512).column(1)]
-                own = [s for s in own if len(s)]
-                if own:
-                    ids = np.array([_set_id(s) for s in own], np.uint64).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(ids), _lists([s.view(np.int64) for s in own], pa.int64())], ["set", "shingles"])
-    return run
+    Blocks that many sets share (empty ones, or those with a line that is everywhere) join what has nothing in common.
+    A set leaves them out if it has no more than ``spare`` of them.  Linked sets agree on more blocks than that, and a block
+    has as many sharers for one as for the other, so they still agree on a block that is kept.
+    """
+    keys = points.select(F.explode("keys").alias("key"), "set", "spare")
+    shared = keys.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.count("*").alias("n")).where("low < high")
+    shared = small_side(materialize(shared.select("key", "low", (F.col("n") >= COMMON).alias("common"))))
+    joined = materialize(keys.join(shared, "key").groupBy("set", "spare", "low", "common").agg(F.count_distinct("key").alias("n")))
+    many = joined.where("common").groupBy("set").agg(F.sum("n").alias("n"), F.max("spare").alias("spare")).where("n > spare").select("set", F.lit(True).alias("many"))
+    kept = joined.join(small_side(materialize(many)), "set", "left").where("not common or many")
+    return kept.where("set <> low").select(F.col("set").alias("a"), F.col("low").alias("b"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from streamtally.llm.common import table
 
 SPACE = "▁"
 CHUNK = re.compile(r" *[^ \n]+| +|\n")
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 Edge = tuple[tuple[str, ...], tuple[float, ...]]
 
 
@@ -37,7 +39,9 @@ class Transducer:
         self.ids = {p: i for i, p in enumerate(pieces) if p}
         self.scores = {p: scores[i] for p, i in self.ids.items()}
         self.byte_ids = byte_ids
-        self.bytes = {i: b for b, i in byte_ids.items()}
+        byte_ids_of = {i: bytes([b]) for b, i in byte_ids.items()}
+        self.characters = {p for p in self.ids if len(p) == 1}
+        self.spelled = [byte_ids_of.get(i) or p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         self.longest = max(map(len, self.ids), default=0)
         self.right: dict[str, Edge] = {}
         self.left: dict[str, Edge] = {}
@@ -135,6 +139,8 @@ class Transducer:
         n = len(chunk) - len(word)
         ids: list[int] = []
         body = SPACE + word if n and word else word
+        if n < 2 and body and self.characters.issuperset(body):
+            return [self.ids[p] for p in self.path(body)]
         known = ""
         runs: list[str] = []
         for c in body:
@@ -164,17 +170,7 @@ class Transducer:
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids; bytes that are no valid UTF-8 become U+FFFD."""
-        out, held = [], bytearray()
-        for i in ids:
-            if i in self.bytes:
-                held.append(self.bytes[i])
-                continue
-            if held:
-                out.append(held.decode("utf-8", "replace"))
-                held = bytearray()
-            out.append(self.pieces[i])
-        out.append(held.decode("utf-8", "replace"))
-        return "".join(out).replace(SPACE, " ").removeprefix(" ")
+        return b"".join([self.spelled[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
 
 
 class _Chunks(dict):
@@ -187,7 +183,7 @@ class _Chunks(dict):
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[chunk] = ids = np.array(self.transducer.compose(chunk), np.int32).tobytes()
+        self[chunk] = ids = array("i", self.transducer.compose(chunk)).tobytes()
         return ids
 
 
@@ -218,9 +214,9 @@ def encode(docs: DataFrame, transducer: Transducer, text: str = "text") -> DataF
 
 def decode(docs: DataFrame, transducer: Transducer, token_ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """Add the text that ``token_ids`` stand for; null stays null."""
-    @F.udf("string", useArrow=True)
-    def run(ids) -> str | None:
-        return None if ids is None else transducer.decode(list(ids))
+    @F.pandas_udf("string")
+    def run(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda own: None if own is None else transducer.decode(own.tolist()))
 
     return docs.withColumn(text, run(F.col(token_ids)))
 
