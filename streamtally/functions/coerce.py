@@ -8,7 +8,7 @@ typed values by explicit rules, all JVM-side built-ins.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def absent_message(value: Column) -> Column:
@@ -33,8 +33,8 @@ def truncated_long(text: Column) -> Column:
 
 # Date-time text accepted as a sample time: ``yyyy-MM-dd HH:mm:ss`` or ISO-8601
 # with a ``T``, optional fraction and optional zone (``Z`` or an offset).
-DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
-HAS_ZONE = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}(:[0-9]{2})?)(\.[0-9]{1,9})?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
+HAS_ZONE = r":[0-9.]+(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 
 
 def utc_timestamp(text: Column) -> Column:
@@ -43,10 +43,16 @@ def utc_timestamp(text: Column) -> Column:
     The result does not depend on the session time zone: a missing zone is made
     explicit before the cast.
     """
+    text = F.regexp_replace(text, "T([0-9]{2}:[0-9]{2})(?![0-9:])", "T$1:00")
     zoned = F.when(text.rlike(HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(DATETIME_TEXT), zoned.try_cast("timestamp"))
 
 
+def millis_timestamp(ms: Column) -> Column:
+    """Epoch milliseconds as a timestamp; times outside the years 1 to 9999 become the nearest second within them."""
+    return F.timestamp_millis(F.greatest(F.lit(-62135596800000), F.least(F.lit(253402300799000), ms)))
+
+
 def epoch_millis(ts: Column) -> Column:
     """Epoch milliseconds of a timestamp (truncating microseconds)."""
     return F.unix_millis(ts)

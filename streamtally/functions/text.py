@@ -16,7 +16,7 @@ def split_tokens(line: Column, sep: str) -> Column:
     if len(sep) != 1:
         raise ValueError("separator must be one character")
     quoted = "\\" + sep if not sep.isalnum() else sep
-    trimmed = F.regexp_replace(line, f"{quoted}+$", "")
+    trimmed = F.regexp_replace(line, f"{quoted}+\\z", "")
     only_separators = (F.length(line) > 0) & (F.length(trimmed) == 0)
     return F.when(only_separators, F.array().cast("array<string>")).otherwise(
         F.split(trimmed, quoted, -1)

@@ -16,7 +16,7 @@ from streamtally.functions.coerce import (
 )
 from streamtally.schemas import CORRUPT, LABEL_NAMES, LABELS, text_fields
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT}
 
 # Reasons a metric message is not a usable traffic sample, in the order checked.
 REASONS = ["absent", "malformed", "no_labels", "bad_timestamp", "bad_value"]
@@ -27,9 +27,18 @@ def parse_text_fields(value: Column, names) -> Column:
     return F.from_json(value, text_fields(names), _JSON_OPTIONS)
 
 
+def is_one_value(value: Column) -> Column:
+    """True when nothing follows the JSON value that the text starts with.
+
+    The parser stops after the first value; within an array, more text is an
+    error and a second value a second element.
+    """
+    return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", _JSON_OPTIONS)) == 1, F.lit(False))
+
+
 def is_json_object(value: Column, parsed: Column) -> Column:
     """True when the message is a JSON object (``{}`` included)."""
-    return (~absent_message(value)) & parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return (~absent_message(value)) & parsed.isNotNull() & parsed[CORRUPT].isNull() & is_one_value(value)
 
 
 def materialize(df: DataFrame, names: list[str]) -> DataFrame:

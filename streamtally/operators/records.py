@@ -16,11 +16,12 @@ def dedupe_records(df: DataFrame, keys=RECORD_KEY) -> DataFrame:
     map-side combine and no sort (``dropDuplicates`` on the key would buffer
     ``first()`` of every other column in a sort-based aggregate).  Project to
     the needed columns, keys included, before calling it, so the shuffle
-    carries those columns only.  On a stream this needs a watermark and keeps
-    state only within it.
+    carries those columns only.  On a stream every key seen is
+    remembered: a watermark would follow the furthest partition and drop the
+    records of one that is read later, so do not set one before this.
     """
     if df.isStreaming:
-        return df.dropDuplicatesWithinWatermark(list(keys))
+        return df.dropDuplicates(list(keys))
     missing = [k for k in keys if k not in df.columns]
     if missing:
         raise ValueError(f"record key columns missing: {missing}")

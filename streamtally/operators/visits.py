@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.functions.coerce import millis_timestamp
 from streamtally.functions.times import duration_ms, window_start_ms
 from streamtally.operators.decode import decode_visits
 from streamtally.operators.records import dedupe_records
@@ -21,7 +22,7 @@ def visit_records(log: DataFrame, columns=("name", "bizID")) -> DataFrame:
     decoded = decode_visits(log).select("partition", "offset", "arrival_ts", "timeLong", *columns)
     visits = dedupe_records(decoded)
     return (visits.withColumn("event_ms", F.col("timeLong"))
-                  .withColumn("event_ts", F.timestamp_millis(F.col("event_ms"))))
+                  .withColumn("event_ts", millis_timestamp(F.col("event_ms"))))
 
 
 def mark_late_events(df: DataFrame, size: str = "2 seconds", event_col: str = "event_ms",

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.functions.coerce import millis_timestamp
 from streamtally.functions.text import tuple_line
 from streamtally.operators import decode as dec
 from streamtally.operators.enrich import enrich_with_age
@@ -24,21 +25,20 @@ from streamtally.sinks import store as kv
 from streamtally.sinks.text import write_text
 from streamtally.sources.topic import read_topic
 from streamtally.streaming.runner import run_until_done, start
-from streamtally.streaming.watermark import with_watermark
 
 
 def traffic_job(spark: SparkSession, topic: str, store: str, checkpoint: str,
                 size: str = "10 seconds", as_coded: bool = False, topic_options: dict | None = None,
-                delay: str = "30 seconds", available_now: bool = True, timeout_s: float | None = None):
+                available_now: bool = True, timeout_s: float | None = None):
     """Metric topic → per-window traffic sums → key-value store (``<isp>-<business>:<end ms>``).
 
-    Bad messages are dropped; doubled records are removed within the
-    watermark; sums run in update mode, so every batch upserts the current
+    Bad messages are dropped and doubled records removed.  No record is too
+    late, however far its partition lags behind the others; sums run in update mode, so every batch upserts the current
     sum of each window it touched.  ``as_coded`` groups by business only and
     takes the ISP of each window's first record.
     """
     stream = read_topic(spark, topic, topic_options)
-    samples = dedupe_records(with_watermark(dec.decode_traffic(stream), "arrival_ts", delay))
+    samples = dedupe_records(dec.decode_traffic(stream))
     sums = traffic_by_business(samples, size) if as_coded else traffic_by_isp_business(samples, size)
 
     def on_batch(df: DataFrame, epoch: int) -> None:
@@ -52,8 +52,7 @@ def traffic_job(spark: SparkSession, topic: str, store: str, checkpoint: str,
 
 
 def visit_count_job(spark: SparkSession, topic: str, out: str, checkpoint: str, size: str = "2 seconds",
-                    topic_options: dict | None = None, delay: str = "10 minutes",
-                    available_now: bool = True, timeout_s: float | None = None):
+                    topic_options: dict | None = None, available_now: bool = True, timeout_s: float | None = None):
     """Visit topic → drop late records (per-record watermark per partition) → counts per user and window.
 
     Each batch: decode, apply the late rule seeded with every partition's
@@ -62,14 +61,14 @@ def visit_count_job(spark: SparkSession, topic: str, out: str, checkpoint: str,
     of the windows the batch closed to ``out/lines``.  All are written per
     batch id, so a replay is harmless.  :func:`visit_counts` reads the totals.
     """
-    stream = read_topic(spark, topic, topic_options).withWatermark("arrival_ts", delay)
+    stream = read_topic(spark, topic, topic_options)
     stream = dedupe_records(stream)
     state_path, counts_path = f"{out}/state", f"{out}/counts"
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
         visits = (dec.decode_visits(batch)
                   .withColumn("event_ms", F.col("timeLong"))
-                  .withColumn("event_ts", F.timestamp_millis("timeLong")))
+                  .withColumn("event_ts", millis_timestamp(F.col("timeLong"))))
         prior = _read_state(spark, state_path, epoch)
         marked = mark_late_events(visits, size, prior=prior).persist()
         try:
@@ -147,15 +146,14 @@ def write_visit_lines(counts: DataFrame, path: str) -> None:
 
 
 def enrichment_job(spark: SparkSession, topic: str, docs: DataFrame, out: str, checkpoint: str,
-                   topic_options: dict | None = None, delay: str = "10 minutes",
-                   available_now: bool = True, timeout_s: float | None = None):
+                   topic_options: dict | None = None, available_now: bool = True, timeout_s: float | None = None):
     """User event topic → valid events → left join with the user documents → rows and text lines.
 
     A stream-static join: the dimension is read once per batch plan; events
     without a document get a null age.  Rows go to ``out/rows`` (Parquet)
     and ``out/lines`` (tuple text), one folder per batch.
     """
-    stream = read_topic(spark, topic, topic_options).withWatermark("arrival_ts", delay)
+    stream = read_topic(spark, topic, topic_options)
     events = dec.filter_valid_events(dec.extract_user_events(dedupe_records(stream)))
     enriched = enrich_with_age(events.drop("arrival_ts"), docs)
 
@@ -171,10 +169,10 @@ def enrichment_job(spark: SparkSession, topic: str, docs: DataFrame, out: str, c
 
 
 def windowed_count_job(spark: SparkSession, stream: DataFrame, keys: list[str], time_col: str, size: str,
-                       store: str, checkpoint: str, slide: str | None = None, delay: str = "10 seconds",
+                       store: str, checkpoint: str, slide: str | None = None,
                        available_now: bool = True, timeout_s: float | None = None):
     """Counts per key and arrival window of a stream, upserted into a keyed store per window."""
-    counted = window_aggregate(stream.withWatermark(time_col, delay), keys, time_col, size,
+    counted = window_aggregate(stream, keys, time_col, size,
                                [F.count(F.lit(1)).alias("count")], slide=slide)
 
     def on_batch(df: DataFrame, epoch: int) -> None:

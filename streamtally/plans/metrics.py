@@ -96,7 +96,7 @@ def read_metric_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole metric topic from earliest into the envelope, once per record."""
     out, checkpoint = work_dir(spark, "topic-copy"), work_dir(spark, "topic-copy-ckpt")
     stream = rec.dedupe_records(
-        src.read_topic(spark, path_of(data_dir, "metric_log")).withWatermark("arrival_ts", "1 minute"))
+        src.read_topic(spark, path_of(data_dir, "metric_log")))
     query = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
              .outputMode("append").trigger(availableNow=True).start(out))
     query.awaitTermination()

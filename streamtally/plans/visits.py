@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.functions.coerce import millis_timestamp
 from streamtally.functions.text import tuple_line
 from streamtally.operators import decode as dec
 from streamtally.operators import records as rec
@@ -41,7 +42,7 @@ def visits_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def visits_per_user_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`visits_per_user` after removing producer re-sends of the same message."""
     kept = rec.dedupe_resent_payloads(log(spark, data_dir, "visit_log"))
-    visits = dec.decode_visits(kept).withColumn("event_ts", F.timestamp_millis("timeLong"))
+    visits = dec.decode_visits(kept).withColumn("event_ts", millis_timestamp(F.col("timeLong")))
     return vi.visits_per_user(visits, "2 seconds")
 
 
@@ -97,7 +98,7 @@ def watermark_visit_counts(spark: SparkSession, data_dir: str, delay: str = "0 s
     from streamtally.sources.topic import read_topic
     out, checkpoint = work_dir(spark, "watermark-visits"), work_dir(spark, "watermark-visits-ckpt")
     stream = read_topic(spark, path_of(data_dir, "visit_log"), {"maxFilesPerTrigger": "1"})
-    visits = (dec.decode_visits(stream).withColumn("event_ts", F.timestamp_millis("timeLong"))
+    visits = (dec.decode_visits(stream).withColumn("event_ts", millis_timestamp(F.col("timeLong")))
               .withWatermark("event_ts", delay))
     counts = vi.visits_per_user(rec.dedupe_records(visits), "2 seconds")
     query = (counts.writeStream.format("parquet").outputMode("append")

@@ -22,7 +22,7 @@ def read_lines(spark: SparkSession, path: str, stream: bool = True) -> DataFrame
         F.col("_metadata.file_modification_time").alias("arrival_ts"),
         F.col("value").alias("text"),
     )
-    body = F.regexp_replace(F.col("text"), "\n$", "")
+    body = F.regexp_replace(F.col("text"), r"\n\z", "")
     return raw.select(
         "file_name", "arrival_ts",
         F.posexplode(F.split(body, "\n", -1)).alias("pos", "value"),

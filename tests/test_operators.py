@@ -238,3 +238,27 @@ def test_offset_gaps_across_chunks(spark, chunk):
     log = spark.createDataFrame([(0, o, ts(0), "v") for o in offsets], ENV)
     got = sorted((r.after_offset, r.next_offset, r.missing) for r in offset_gaps(log, chunk).collect())
     assert got == [(2, 5, 2), (6, 10, 3), (11, 20, 8)]
+
+
+def test_only_one_whole_object_is_a_message(spark):
+    # Made-up messages.
+    rows = [('{"timeLong":5,"name":"a"}', True), ('{"timeLong":5,"name":"a"} x', False), ('{"timeLong":5}{"timeLong":6}', False),
+            ('{"timeLong":5},{"timeLong":6}', False), ("{'timeLong':5}", False), (' {"timeLong":5} \n', True), ("{bad", False)]
+    from streamtally.operators.decode import with_message
+    out = with_message(spark.createDataFrame(rows, "value string, good boolean"), ["timeLong", "name"]).collect()
+    assert [(r["value"], r["_obj"]) for r in out] == rows
+
+
+def test_short_iso_times_and_far_times(spark):
+    from streamtally.functions.coerce import millis_timestamp, utc_timestamp
+    texts = ["2024-01-01T00:00Z", "2024-01-01T01:00:00+01", "2024-01-01 00:00:00", "2024-01-01", "2024-01-01T00:00Z x"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(utc_timestamp(F.col("t")).cast("long")).collect()]
+    assert got == [1704067200] * 3 + [None] * 2
+    far = spark.createDataFrame([(1767225600000000000,), (5000,)], "ms long").select(F.unix_seconds(millis_timestamp(F.col("ms")))).collect()
+    assert [r[0] for r in far] == [253402300799, 5]
+
+
+def test_trailing_carriage_return_is_a_token(spark):
+    from streamtally.functions.text import split_tokens
+    assert spark.createDataFrame([("a \r",)], "line string").select(split_tokens(F.col("line"), " ")).first()[0] == ["a", "\r"]

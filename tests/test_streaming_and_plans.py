@@ -74,3 +74,23 @@ def test_visit_job_writes_lines_of_closed_windows_only(spark, sf_dir, scratch):
     state = spark.read.parquet(f"{scratch}/out/state").groupBy().agg(F.min("max_event_ms")).first()[0]
     closed = counts.filter(F.unix_millis("window_end") - 1 <= state)
     assert lines and lines == sorted(r.line for r in closed.collect())
+
+
+def test_traffic_job_counts_a_partition_that_is_read_later(spark, scratch):
+    """Made-up samples: partition 1 lands after partition 0 has been read to its end, an hour further on."""
+    import datetime as dt
+
+    from streamtally.plans import jobs
+    from streamtally.schemas import ENVELOPE
+    from streamtally.sinks import store
+
+    def land(partition):
+        start = dt.datetime(2026, 3, 2)
+        message = '{"labels":{"isp":"west","business":"video"},"name":"x","timestamp":"2026-03-02 00:00:00","value":1}'
+        rows = [(partition, i, start + dt.timedelta(minutes=3 * i), message) for i in range(20)]
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+
+    for partition in (0, 1):
+        land(partition)
+        jobs.traffic_job(spark, f"{scratch}/log", f"{scratch}/store", f"{scratch}/checkpoint")
+    assert sum(int(r["value"]) for r in store.read_kv(spark, f"{scratch}/store").collect()) == 40
