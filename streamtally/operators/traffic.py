@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.functions.text import store_key, tuple_line
+from streamtally.functions.text import null_text, store_key, tuple_line
 from streamtally.operators.decode import decode_traffic
 from streamtally.operators.records import dedupe_records
 from streamtally.operators.windows import window_aggregate
@@ -61,15 +61,20 @@ def traffic_by_label(samples: DataFrame, keys: dict, size: str = "10 seconds",
     return window_aggregate(flat, list(keys), "arrival_ts", size, aggs)
 
 
-def to_kv_records(sums: DataFrame) -> DataFrame:
+def to_kv_records(sums: DataFrame, first_isp: bool = False) -> DataFrame:
     """Store records: key ``<isp>-<business>:<window end ms>``, value the sum as text.
 
     Keys are stamped with the window end rather than the write-time clock, so a
-    retried batch overwrites its own keys.
+    retried batch overwrites its own keys.  ``first_isp`` is for sums per business whose ISP is that of the first
+    record: an earlier record may still come and change the key, so an ``owner`` made of window and business lets the
+    new key replace the old one.
     """
+    end = F.unix_millis(F.col("window_end"))
+    owner = F.concat(null_text(F.col("business")), F.lit(":"), end.cast("string"), F.lit(":"))
     return sums.select(
-        store_key(F.col("isp"), F.col("business"), F.unix_millis(F.col("window_end"))).alias("key"),
+        store_key(F.col("isp"), F.col("business"), end).alias("key"),
         F.col("value").cast("string").alias("value"),
+        *([owner.alias("owner")] if first_isp else []),
     )
 
 

@@ -9,11 +9,13 @@ how a stored log is replayed; ``False`` keeps the job running.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.coerce import millis_timestamp
 from streamtally.functions.text import tuple_line
+from streamtally.functions.times import duration_ms
 from streamtally.operators import decode as dec
 from streamtally.operators.enrich import enrich_with_age
 from streamtally.operators.records import dedupe_records
@@ -42,7 +44,7 @@ def traffic_job(spark: SparkSession, topic: str, store: str, checkpoint: str,
     sums = traffic_by_business(samples, size) if as_coded else traffic_by_isp_business(samples, size)
 
     def on_batch(df: DataFrame, epoch: int) -> None:
-        kv.write_kv(to_kv_records(df), "key", "value", store, epoch)
+        kv.upsert(to_kv_records(df, first_isp=as_coded), store, epoch, ["key"])
 
     query = start(sums, checkpoint, on_batch, "update", available_now, processing_time="5 seconds",
                   name=None)
@@ -82,7 +84,7 @@ def visit_count_job(spark: SparkSession, topic: str, out: str, checkpoint: str,
                    .write.mode("overwrite").partitionBy("hour").parquet(f"{counts_path}/batch={epoch}"))
         finally:
             marked.unpersist()
-        _write_closed_lines(spark, out, epoch, prior)
+        _write_closed_lines(spark, out, epoch, prior, size)
 
     query = start(stream, checkpoint, on_batch, "append", available_now, processing_time="5 seconds")
     if available_now:
@@ -98,7 +100,7 @@ def _watermark(state) -> int | None:
     return row["wm"] if row else None
 
 
-def _write_closed_lines(spark: SparkSession, out: str, epoch: int, prior) -> None:
+def _write_closed_lines(spark: SparkSession, out: str, epoch: int, prior, size: str) -> None:
     """Write ``(name,count)`` lines for the windows this batch closed.
 
     A window closes once every partition seen so far has passed its end
@@ -114,17 +116,21 @@ def _write_closed_lines(spark: SparkSession, out: str, epoch: int, prior) -> Non
     closed = end_ms <= F.lit(after)
     if before is not None:
         closed = closed & (end_ms > F.lit(before))
-        counts = counts.filter(F.col("hour") >= F.date_format(F.timestamp_millis(F.lit(before)), "yyyy-MM-dd-HH"))
+        counts = counts.filter(F.col("hour") >= F.date_format(F.timestamp_millis(F.lit(before - duration_ms(size))), "yyyy-MM-dd-HH"))
     totals = (counts.filter(closed).groupBy("window_start", "name").agg(F.sum("count").alias("count")))
     write_text(totals, f"{out}/lines", tuple_line(F.col("name"), F.col("count")), batch_id=epoch)
 
 
 def _read_state(spark: SparkSession, path: str, epoch: int):
-    from py4j.protocol import Py4JJavaError
-    from pyspark.errors import AnalysisException
+    """Largest event time of each partition before batch ``epoch``; None if no batch has been written.
+
+    Any other failure to read stops the batch: without the state, late visits would count.
+    """
     try:
         raw = spark.read.option("basePath", path).parquet(path)
-    except (AnalysisException, Py4JJavaError):
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     raw = raw.filter(F.col(kv.BATCH) < F.lit(epoch))
     return raw.groupBy("partition").agg(F.max("max_event_ms").alias("max_event_ms"))

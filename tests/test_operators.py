@@ -3,8 +3,10 @@
 All rows below are made up for the tests.
 """
 
+import time
 from datetime import datetime, timezone
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from streamtally.operators import decode as dec
 from streamtally.operators import traffic as tr
 from streamtally.operators import visits as vi
 from streamtally.operators import words as wd
-from streamtally.operators.enrich import enrich, enrich_by_lookup, enrich_with_age
+from streamtally.operators.enrich import age_from_source, enrich, enrich_by_lookup, enrich_with_age
 from streamtally.operators.records import dedupe_resent_payloads, offset_gaps
 from streamtally.sinks import store as kv
 
@@ -206,6 +208,20 @@ def test_lookup_enrichment_equals_join_and_survives_failures(spark):
     out = enrich_by_lookup(events, "userID", failing).collect()
     assert len(out) == 3 and all(r.age is None for r in out)
 
+    def hanging():
+        import time
+        return lambda keys: time.sleep(60) or {"u1": '{"age":30}'}
+
+    started = time.monotonic()
+    out = enrich_by_lookup(events, "userID", hanging, timeout_s=0.2).collect()
+    assert len(out) == 3 and all(r.age is None for r in out) and time.monotonic() - started < 50
+
+
+def test_age_of_odd_documents_is_null():
+    """Made-up documents."""
+    texts = ['{"age":"--5"}', '{"age":"-5"}', '{"age":true}', '{"age":"4O"}', '{"age":9999999999}', "[1]", "{bad", None]
+    assert [None if pd.isna(a) else int(a) for a in age_from_source(pd.Series(texts))] == [None, -5, None, None, None, None, None, None]
+
 
 def test_store_upsert_is_idempotent(spark, scratch):
     path = f"{scratch}/store"

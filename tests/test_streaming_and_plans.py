@@ -94,3 +94,33 @@ def test_traffic_job_counts_a_partition_that_is_read_later(spark, scratch):
         land(partition)
         jobs.traffic_job(spark, f"{scratch}/log", f"{scratch}/store", f"{scratch}/checkpoint")
     assert sum(int(r["value"]) for r in store.read_kv(spark, f"{scratch}/store").collect()) == 40
+
+
+def test_first_isp_found_late_replaces_the_key(spark, scratch):
+    """Made-up samples: the window's first record lands after a later one has been counted."""
+    import datetime as dt
+
+    from streamtally.schemas import ENVELOPE
+
+    for partition, second, isp, value in ((0, 5, "west", 100), (1, 2, "east", 50)):
+        message = f'{{"labels":{{"isp":"{isp}","business":"video"}},"name":"x","timestamp":"2026-03-02 00:00:00","value":{value}}}'
+        row = (partition, 0, dt.datetime(2026, 3, 2, 0, 0, second, tzinfo=dt.timezone.utc), message)
+        spark.createDataFrame([row], ENVELOPE).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        jobs.traffic_job(spark, f"{scratch}/log", f"{scratch}/store", f"{scratch}/checkpoint", as_coded=True)
+    assert [(r.key.split(":")[0], r.value) for r in kv.read_kv(spark, f"{scratch}/store").collect()] == [("east-video", "150")]
+
+
+def test_visit_job_writes_the_line_of_a_long_window(spark, scratch):
+    """Made-up visits: a window of two hours is open when the job stops and closes after the restart."""
+    import datetime as dt
+
+    from streamtally.schemas import ENVELOPE
+    from streamtally.sinks.text import read_text
+
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    for offset, minutes in enumerate((90, 130)):
+        at = start + dt.timedelta(minutes=minutes)
+        row = (0, offset, at, f'{{"timeLong":{int(at.timestamp() * 1000)},"name":"u1"}}')
+        spark.createDataFrame([row], ENVELOPE).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        jobs.visit_count_job(spark, f"{scratch}/log", f"{scratch}/out", f"{scratch}/checkpoint", size="2 hours")
+    assert [r.line for r in read_text(spark, f"{scratch}/out/lines").collect()] == ["(u1,1)"]
