@@ -31,7 +31,10 @@ def split_part(doc_id: Column, parts: int) -> Column:
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the session's checkpoint folder, so later uses read it and do not recompute it."""
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    written = df.checkpoint(eager=True)
+    # Spark deletes the shuffle files of finished steps when the driver's JVM collects what refers to them.
+    df.sparkSession._jvm.System.gc()
+    return written
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
