@@ -9,19 +9,21 @@ without a look at their shingles.
    some block.  Points that agree on a block are joined to families; links never cross families.
 2. *R-tree.*  Each family's points are packed into leaves by size, which keep the largest count of each group.  A point is
    compared with a leaf, then with the leaf's points, by the summed minima.  What this joins makes smaller families,
-   in which surviving pairs are verified on their shingles.  A large family is dealt into chunks, and each pair of chunks is
-   a task of its own, so every pair is still looked at.  A task returns a spanning forest of its links, not all of them.
+   in which surviving pairs are verified on their shingles.  A large family is cut into classes of size, then dealt into
+   chunks, and each pair of chunks of the same or neighbouring classes is a task of its own; sets further apart in size
+   cannot link.  A task returns a spanning forest of its links, not all of them.
 3. Connected components of the links group the documents.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.llm.common import UPPER, materialize, small_side, table
@@ -34,8 +36,7 @@ COORDINATES = 256
 LEAF = 32
 KEY_BITS = np.uint64((1 << 48) - 1)  # keys that meet by chance cost time only, and short ones shuffle faster
 COMMON = 32  # documents from which on a block is common
-POINTS = 20_000  # points of a family in one chunk
-CHUNK = 2000  # the same where shingles are verified, and their shingles
+CHUNK = 2000  # sets of a family in one chunk, and their shingles
 CHUNK_SHINGLES = 2_000_000
 
 
@@ -191,17 +192,33 @@ def _shapes(size: int, verify: bool):
     return run
 
 
+def _dealt(members: DataFrame, limit: float) -> DataFrame:
+    """Deal each family's sets (own, component, n) into chunks: (own, component, chunk, low, high).
+
+    A set has to meet those of the chunks ``low`` to ``high`` of its family.  Chunks are numbered by class of size, and
+    the sizes of linked sets lie in one class or in two neighbouring ones.
+    """
+    width = math.log(1 / limit) + 1e-6
+    total = members.groupBy("component").agg(F.count("*").alias("count"), F.sum("n").alias("sum"))
+    large = total.where((F.col("count") > CHUNK) | (F.col("sum") > CHUNK_SHINGLES)).select("component", F.lit(True).alias("large"))
+    classed = members.join(large, "component", "left").withColumn("class", F.when(F.col("large"), F.floor(F.log("n") / width)).otherwise(0))
+    chunks = classed.groupBy("component", "class").agg(F.greatest(F.ceil(F.count("*") / CHUNK), F.ceil(F.sum("n") / CHUNK_SHINGLES)).alias("chunks"))
+    family = Window.partitionBy("component").orderBy("class")
+    near = family.rangeBetween(-1, 1)
+    chunks = chunks.withColumn("end", F.sum("chunks").over(family)).withColumn("start", F.col("end") - F.col("chunks")) \
+        .withColumns({"low": F.min("start").over(near), "high": F.max("end").over(near) - 1})
+    return classed.join(chunks, ["component", "class"]).select(
+        "own", "component", (F.col("start") + F.pmod(F.xxhash64("own"), "chunks")).alias("chunk"), "low", "high")
+
+
 def _links(texts: DataFrame, family: DataFrame, sizes: DataFrame, size: int, limit: float, verify: bool) -> DataFrame:
-    """Links (a, b) within each family (id, component), found by a tree over each pair of its chunks."""
-    members = family.join(sizes, family["id"] == sizes["set"]).select("set", "component", "n")
-    most = CHUNK if verify else POINTS
-    chunks = members.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / most), F.ceil(F.sum("n") / CHUNK_SHINGLES) if verify else F.lit(1)).cast("int").alias("chunks"))
-    members = small_side(materialize(members.join(chunks, "component").select(
-        F.col("set").alias("own"), "component", "chunks", F.pmod(F.xxhash64("set"), "chunks").cast("int").alias("chunk"))))
+    """Links (a, b) within each family (id, component), found by a tree over each pair of chunks that may have any."""
+    members = family.join(sizes, family["id"] == sizes["set"]).select(F.col("set").alias("own"), "component", "n")
+    members = small_side(materialize(_dealt(members, limit)))
     shapes = texts.select("text").mapInArrow(_shapes(size, verify), f"set long, shape array<{'long' if verify else 'int'}>")
     # Copies have one set; one of them stands for all.
     own = shapes.join(members, shapes["set"] == members["own"]).drop("own").dropDuplicates(["set"])
-    pairs = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda k: F.struct(F.least(k, "chunk").alias("i"), F.greatest(k, "chunk").alias("j")))
+    pairs = F.transform(F.sequence("low", "high"), lambda k: F.struct(F.least(k, "chunk").alias("i"), F.greatest(k, "chunk").alias("j")))
     dealt = own.withColumn("pair", F.explode(pairs)).select("component", "set", "shape", "chunk", "pair.i", "pair.j")
     return dealt.groupBy("component", "i", "j").applyInArrow(_family_links(limit, verify), "a long, b long")
 
