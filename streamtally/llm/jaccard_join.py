@@ -199,16 +199,17 @@ def _dealt(members: DataFrame, limit: float) -> DataFrame:
     the sizes of linked sets lie in one class or in two neighbouring ones.
     """
     width = math.log(1 / limit) + 1e-6
-    total = members.groupBy("component").agg(F.count("*").alias("count"), F.sum("n").alias("sum"))
-    large = total.where((F.col("count") > CHUNK) | (F.col("sum") > CHUNK_SHINGLES)).select("component", F.lit(True).alias("large"))
-    classed = members.join(large, "component", "left").withColumn("class", F.when(F.col("large"), F.floor(F.log("n") / width)).otherwise(0))
-    chunks = classed.groupBy("component", "class").agg(F.greatest(F.ceil(F.count("*") / CHUNK), F.ceil(F.sum("n") / CHUNK_SHINGLES)).alias("chunks"))
-    family = Window.partitionBy("component").orderBy("class")
-    near = family.rangeBetween(-1, 1)
-    chunks = chunks.withColumn("end", F.sum("chunks").over(family)).withColumn("start", F.col("end") - F.col("chunks")) \
-        .withColumns({"low": F.min("start").over(near), "high": F.max("end").over(near) - 1})
+    classed = members.withColumn("class", F.floor(F.log("n") / width))
+    family = Window.partitionBy("component")
+    upto, near = family.orderBy("class"), family.orderBy("class").rangeBetween(-1, 1)
+    # Counts come first, so only one row for each class of a family meets in a window.
+    chunks = classed.groupBy("component", "class").agg(F.count("*").alias("sets"), F.sum("n").alias("shingles")) \
+        .withColumn("large", (F.sum("sets").over(family) > CHUNK) | (F.sum("shingles").over(family) > CHUNK_SHINGLES)) \
+        .withColumn("chunks", F.when(F.col("large"), F.greatest(F.ceil(F.col("sets") / CHUNK), F.ceil(F.col("shingles") / CHUNK_SHINGLES))).otherwise(0)) \
+        .withColumn("end", F.sum("chunks").over(upto)).withColumn("start", F.col("end") - F.col("chunks")) \
+        .withColumns({"low": F.min("start").over(near), "high": F.greatest(F.max("end").over(near) - 1, F.lit(0))})
     return classed.join(chunks, ["component", "class"]).select(
-        "own", "component", (F.col("start") + F.pmod(F.xxhash64("own"), "chunks")).alias("chunk"), "low", "high")
+        "own", "component", (F.col("start") + F.pmod(F.xxhash64("own"), F.greatest("chunks", F.lit(1)))).alias("chunk"), "low", "high")
 
 
 def _links(texts: DataFrame, family: DataFrame, sizes: DataFrame, size: int, limit: float, verify: bool) -> DataFrame:
