@@ -12,11 +12,14 @@ character and none has a line break, so a text is composed word by word, and rep
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -42,7 +45,7 @@ class Transducer:
         byte_ids_of = {i: bytes([b]) for b, i in byte_ids.items()}
         self.characters = {p for p in self.ids if len(p) == 1}
         self.spelled = [byte_ids_of.get(i) or p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
-        self.longest = max(map(len, self.ids), default=0)
+        self.digest = hashlib.sha256(repr((pieces, scores)).encode()).digest()
         self.right: dict[str, Edge] = {}
         self.left: dict[str, Edge] = {}
         for piece in sorted(self.ids, key=len):
@@ -100,26 +103,25 @@ class Transducer:
 
     def path(self, text: str) -> list[str]:
         """The pieces of the shortest path for a text of known characters, without runs of spaces."""
-        last: list[str | None] = [None] * (len(text) + 1)
-        pairs, ids = self.pairs, self.ids
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = text[start:end]
-                if piece not in ids:
-                    continue
+        last: list[str | None] = [None] * len(text)
+        pairs = self.pairs
+        # The arcs come by the place of their last character, the longest first.
+        for end, piece in self.arcs.iter(text):
+            if last[end] is not None:
+                continue
+            start = end - len(piece)
+            if start >= 0:
                 before = last[start]
-                if start:
-                    if before is None:
-                        continue
-                    free = pairs.get((before, piece))
-                    if free is None:
-                        free = pairs[before, piece] = self.apart(before, piece)
-                    if not free:
-                        continue
-                last[end] = piece
-                break
-        out, end = [], len(text)
-        while end:
+                if before is None:
+                    continue
+                free = pairs.get((before, piece))
+                if free is None:
+                    free = pairs[before, piece] = self.apart(before, piece)
+                if not free:
+                    continue
+            last[end] = piece
+        out, end = [], len(text) - 1
+        while end >= 0:
             out.append(last[end])
             end -= len(out[-1])
         return out[::-1]
@@ -159,14 +161,22 @@ class Transducer:
             ids += [self.byte_ids[b] for b in run.encode("utf-8", "surrogatepass")] if i % 2 else [self.ids[p] for p in self.path(run)] if run else []
         return ids
 
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "pairs"}
+    @cached_property
+    def pairs(self) -> dict[tuple[str, str], bool]:
+        """Weights found so far."""
+        return {}
 
-    def __getattr__(self, name: str):
-        if name == "pairs":
-            self.pairs: dict[tuple[str, str], bool] = {}
-            return self.pairs
-        raise AttributeError(name)
+    @cached_property
+    def arcs(self) -> ahocorasick.Automaton:
+        """All pieces, to be found in a text in one pass."""
+        arcs = ahocorasick.Automaton()
+        for piece in self.ids:
+            arcs.add_word(piece, piece)
+        arcs.make_automaton()
+        return arcs
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k not in ("pairs", "arcs")}
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids; bytes that are no valid UTF-8 become U+FFFD."""
@@ -183,13 +193,25 @@ class _Chunks(dict):
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
+            self.transducer.pairs.clear()
         self[chunk] = ids = array("i", self.transducer.compose(chunk)).tobytes()
         return ids
 
 
-def _encode(path_or_model: Transducer):
+def _chunks(transducer: Transducer) -> _Chunks:
+    """What earlier tasks of this process composed with the same model, or a new start."""
+    if transducer.digest not in _composed:
+        _composed.clear()
+        _composed[transducer.digest] = _Chunks(transducer)
+    return _composed[transducer.digest]
+
+
+_composed: dict[bytes, _Chunks] = {}
+
+
+def _encode(transducer: Transducer):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = _Chunks(path_or_model)
+        chunks = _chunks(transducer)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
