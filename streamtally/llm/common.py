@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from streamtally.session import checkpoint_root
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BROADCAST_ROWS = 2_000_000
+ARROW_ROWS = 1000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,10 +30,23 @@ def split_part(doc_id: Column, parts: int) -> Column:
     return F.crc32(doc_id.cast("string")) % parts
 
 
+@contextmanager
+def _arrow_rows(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Hand at most ``rows`` rows at once to Python; texts are long, and a batch is held several times over."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the session's checkpoint folder, so later uses read it and do not recompute it."""
     checkpoint_root(df.sparkSession)
-    written = df.checkpoint(eager=True)
+    with _arrow_rows(df.sparkSession, ARROW_ROWS):
+        written = df.checkpoint(eager=True)
     # Spark deletes the shuffle files of finished steps when the driver's JVM collects what refers to them.
     df.sparkSession._jvm.System.gc()
     return written
