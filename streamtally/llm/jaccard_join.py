@@ -38,6 +38,7 @@ KEY_BITS = np.uint64((1 << 48) - 1)  # keys that meet by chance cost time only,
 COMMON = 32  # documents from which on a block is common
 CHUNK = 2000  # sets of a family in one chunk, and their shingles
 CHUNK_SHINGLES = 2_000_000
+BROADCAST_KEYS = 300_000  # about 100 bytes each in every executor
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -255,7 +256,7 @@ def _near(points: DataFrame) -> DataFrame:
     """
     keys = points.select(F.explode("keys").alias("key"), "set", "spare")
     shared = keys.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.count("*").alias("n")).where("low < high")
-    shared = small_side(materialize(shared.select("key", "low", (F.col("n") >= COMMON).alias("common"))))
+    shared = small_side(materialize(shared.select("key", "low", (F.col("n") >= COMMON).alias("common"))), BROADCAST_KEYS)
     joined = materialize(keys.join(shared, "key").groupBy("set", "spare", "low", "common").agg(F.count_distinct("key").alias("n")))
     many = joined.where("common").groupBy("set").agg(F.sum("n").alias("n"), F.max("spare").alias("spare")).where("n > spare").select("set", F.lit(True).alias("many"))
     kept = joined.join(small_side(materialize(many)), "set", "left").where("not common or many")
