@@ -5,6 +5,8 @@ rare ones are often misspellings.  It is divided at random into many disjoint su
 lexicon terms that fall in one subset are sorted and hashed together, so a subset's hash changes only if an
 edit adds or removes one of its terms.  The number of subsets follows the document's number of terms (the next
 two powers of two), which leaves one or two terms to a subset, and the first ``PRINTS`` subsets are hashed.
+Where many texts are near copies their terms are too common for the lexicon, so such texts are also hashed by their own
+rarer terms.
 
 Terms are hashed to ``SLOTS`` slots, so the lexicon is a bit set of fixed size at any size of corpus.
 Everything runs as DataFrame expressions.
@@ -12,6 +14,7 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ SLOTS = 1 << 18
 PRINTS = 32
 WIDTH = 4  # hexadecimal digits of one subset's hash
 EMPTY = "-" * WIDTH
+FEW = 0.25  # a text has few lexicon terms if they are a smaller share of its terms; about half is usual
 
 
 def _slots(text: Column) -> Column:
@@ -29,14 +33,26 @@ def _slots(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, text: str = "text", least: float = 0.001, most: float = 0.05) -> Column:
-    """The slots whose share of documents lies between ``least`` and ``most``, as a literal array of bit words."""
-    counts = docs.select(F.explode(_slots(F.col(text))).alias("slot")).groupBy("slot").count()
-    n = docs.count()
-    words_of_bits = (counts.where((F.col("count") >= least * n) & (F.col("count") <= most * n))
-                     .groupBy(F.floor(F.col("slot") / 64).alias("word"))
-                     .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")))
-    bits = {r["word"]: r["bits"] for r in words_of_bits.collect()}  # at most SLOTS / 64 rows
-    return F.array(*[F.lit(bits.get(i, 0)).cast("long") for i in range(SLOTS // 64)])
+    """Two bit sets of slots, one after the other, as a literal array of bit words.
+
+    The first has the lexicon: slots whose share of the texts lies between ``least`` and ``most``.  The second has the
+    slots that over half of the texts hold.  Equal texts count once, so copies do not make their terms common.
+    """
+    digest = F.md5(F.col(text))
+    once = docs.select(digest.alias("digest"), _slots(F.col(text)).alias("slots")).dropDuplicates(["digest"])
+    counts = once.select(F.explode("slots").alias("slot")).groupBy("slot").count()
+    n = docs.select(digest).distinct().count()
+
+    def bits(chosen: Column) -> Column:
+        return F.bit_or(F.when(chosen, F.expr("shiftleft(1L, cast(slot % 64 as int))")).otherwise(F.lit(0).cast("long")))
+
+    share = F.col("count") / F.lit(max(n, 1))
+    found = counts.groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(
+        bits(share.between(least, most)).alias("band"), bits(share > 0.5).alias("common")).collect()  # at most SLOTS / 64 rows
+    words_of_bits = np.zeros(SLOTS // 32, np.int64)
+    for r in found:
+        words_of_bits[r["word"]], words_of_bits[SLOTS // 64 + r["word"]] = r["band"], r["common"]
+    return F.lit(words_of_bits)
 
 
 def _level(terms: Column, doubled: int) -> Column:
@@ -51,9 +67,22 @@ def _level(terms: Column, doubled: int) -> Column:
 
 
 def fingerprint(text: Column, band: Column) -> Column:
-    """The fingerprint of a text under a lexicon; a text without lexicon terms gets ``0:`` and its MD5."""
-    terms = F.filter(_slots(text), lambda s: F.getbit(F.get(band, F.shiftright(s, 6)), s.bitwiseAND(F.lit(63))) == 1)
-    both = let(terms, lambda t: F.when(F.size(t) > 0, F.concat_ws(" ", _level(t, 0), _level(t, 1))))
+    """The fingerprint of a text under a lexicon.
+
+    A text with few lexicon terms, such as one of many near copies, also gets hashes of all its terms but the commonest
+    (marked ``own``).  Only a text without terms gets ``0:`` and its MD5.
+    """
+    def among(terms: Column, first: int, bit: int) -> Column:
+        return F.filter(terms, lambda s: F.getbit(F.get(band, F.shiftright(s, 6) + first), s.bitwiseAND(F.lit(63))) == bit)
+
+    def levels(terms: Column, mark: str = "") -> Column:
+        return let(terms, lambda t: F.when(F.size(t) > 0, F.concat(F.lit(mark), _level(t, 0), F.lit(f" {mark}"), _level(t, 1))))
+
+    def own(terms: Column) -> Column:
+        return levels(let(among(terms, SLOTS // 64, 0), lambda t: F.when(F.size(t) > 0, t).otherwise(terms)), "own")
+
+    both = let(_slots(text), lambda terms: let(among(terms, 0, 1), lambda known: F.when(F.size(terms) > 0, F.concat_ws(
+        " ", levels(known), F.when(F.size(known) < FEW * F.size(terms), own(terms))))))
     return F.coalesce(both, F.concat(F.lit("0:"), F.md5(F.coalesce(text, F.lit("")))))
 
 
