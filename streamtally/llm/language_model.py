@@ -5,8 +5,9 @@ others through a few classes (by their letters, last character and length) and t
 Unseen words share the smallest share.
 
 *Network.*  A gated recurrent unit reads the text.  Its output is factored: first the word's class, then the word among
-those of its class.  It starts from the corpus's word shares.  In each round every partition trains a copy on segments
-of all its texts by truncated backpropagation in numpy, and the copies are averaged by the number of tokens.
+those of its class.  It starts from the corpus's word shares.  In each round every partition trains a copy on all
+windows of all its texts by truncated backpropagation in numpy, with the state carried from window to window, and the
+copies are averaged by the number of tokens.
 
 *Scoring.*  Texts of like length run side by side.  The state is carried from window to window, so the score is that of
 the complete document, at any length and in bounded memory.
@@ -15,6 +16,7 @@ the complete document, at any length and in bounded memory.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +33,7 @@ CLASS_WORDS = 64
 RARE_CLASSES = 8
 KNOWN_WORDS = 200_000  # counts that every task holds; those of rarer words are joined
 HIDDEN = 32
-WINDOW = 16
-SEGMENT = 32  # training tokens in a row; one segment for each SPREAD tokens of a text, at least one
-SPREAD = 512
+WINDOW = 64  # tokens in a row through which training goes back
 TOKENS_AT_ONCE = 200_000
 
 
@@ -203,35 +203,29 @@ def _tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").translate(LOWER).split(), END]
 
 
-def _train(vocabulary: Vocabulary, network: Network, seed: int, rate: float = 0.01, texts: int = 64):
-    """Train a copy of the network on a partition's texts; returns its weights and the number of tokens."""
+def _train(vocabulary: Vocabulary, network: Network, rate: float = 0.01, texts: int = 128):
+    """Train a copy of the network on a partition's texts, so many side by side; returns its weights and the number of tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net = Network({k: v.copy() for k, v in network.w.items()})
         first = {k: np.zeros_like(v) for k, v in net.w.items()}
         second = {k: np.zeros_like(v) for k, v in net.w.items()}
-        random, step, seen = np.random.default_rng(seed), 0, 0
-        held: list[np.ndarray] = []
-        for batch in batches:
-            for text in batch.column(0):
-                words = _tokens(text.as_py())
-                for _ in range(1 + len(words) // SPREAD):
-                    at = int(random.integers(0, max(len(words) - SEGMENT, 0) + 1))
-                    held.append(_outputs(vocabulary, words[at:at + SEGMENT])[0])
-                    if len(held) < texts:
-                        continue
-                    segment = np.full((SEGMENT, texts), -1, np.int64)
-                    for j, own in enumerate(held):
-                        segment[:len(own), j] = own
-                    held = []
-                    h = np.zeros((texts, HIDDEN), np.float32)
-                    for t in range(0, SEGMENT, WINDOW):
-                        grads, h = net.gradients(segment[t:t + WINDOW], h)
-                        step += 1
-                        for k, g in grads.items():
-                            first[k] += 0.1 * (g - first[k])
-                            second[k] += 0.01 * (g * g - second[k])
-                            net.w[k] -= rate * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-6)
-                    seen += int((segment >= 0).sum())
+        step, seen = 0, 0
+        waiting = (_outputs(vocabulary, _tokens(text.as_py()))[0] for batch in batches for text in batch.column(0))
+        held: list[tuple[np.ndarray, np.ndarray]] = []  # what is left of each text, and the state before it
+        while held := held + [(text, np.zeros(HIDDEN, np.float32)) for text in islice(waiting, texts - len(held))]:
+            window = np.full((WINDOW, len(held)), -1, np.int64)
+            for j, (text, _) in enumerate(held):
+                window[:len(text), j] = text[:WINDOW]
+            grads, h = net.gradients(window, np.stack([state for _, state in held]))
+            step += 1
+            # The last long texts of a partition run with few others, and weigh no more for it.
+            pace = rate * len(held) / texts
+            for k, g in grads.items():
+                first[k] += 0.1 * (g - first[k])
+                second[k] += 0.01 * (g * g - second[k])
+                net.w[k] -= pace * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-6)
+            seen += int((window >= 0).sum())
+            held = [(text[WINDOW:], h[j]) for j, (text, _) in enumerate(held) if len(text) > WINDOW]
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([k for k in net.w]), pa.array([v.astype(np.float32).tobytes() for v in net.w.values()], pa.binary()),
                                               pa.array([seen] * len(net.w))], ["name", "weights", "seen"])
@@ -241,14 +235,14 @@ def _train(vocabulary: Vocabulary, network: Network, seed: int, rate: float = 0.
 def train_network(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: int = 2) -> Network:
     """Average the copies that the partitions train, ``rounds`` times over."""
     network = Network.start(vocabulary.start)
-    for seed in range(rounds):
-        copies = docs.select(text).mapInArrow(_train(vocabulary, network, seed), "name string, weights binary, seen long")
+    for _ in range(rounds):
+        copies = docs.select(text).mapInArrow(_train(vocabulary, network), "name string, weights binary, seen long")
         total, seen = {k: np.zeros(v.size) for k, v in network.w.items()}, dict.fromkeys(network.w, 0)
         for r in copies.toLocalIterator():  # one copy of about 2 MB at a time
             total[r["name"]] += np.frombuffer(r["weights"], np.float32) * float(r["seen"])
             seen[r["name"]] += r["seen"]
         if not seen["state"]:
-            break  # too little text for one step
+            break  # no texts
         network = Network({k: (total[k] / seen[k]).astype(np.float32).reshape(v.shape) for k, v in network.w.items()})
     return network
 
