@@ -30,7 +30,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group whose sets of five-word shingles are at least 80 % alike."""
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    # Another scan of ``docs`` may be split differently and number its rows anew, so the numbers are written with the rows.
+    folder = f"{checkpoint_root(spark).rstrip('/')}/rows-{uuid.uuid4().hex}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
     groups = similar_groups(rows.select("_row", "text"), "_row", size=5, limit=0.8)
     copies = small_side(materialize(groups.where("_row <> component_id").select("_row")))
     return rows.join(copies, "_row", "left_anti").select(*docs.columns)
