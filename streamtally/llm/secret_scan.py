@@ -2,7 +2,8 @@
 
 Patterns find assignments (``password = ...``), cloud access keys and long hexadecimal strings.  The
 battery looks at every other long token.  It infers the token's encoding (upper-case hexadecimal,
-base32 or base64) from its characters, and a token is reported if it passes two kinds of test:
+base32 or base36 in either case, base62 or base64) from its characters, and a token is reported if it
+passes two kinds of test:
 
 * *Looks random.*  A chi-squared test of the alphabet's quarters, a runs test about the alphabet's
   middle and the lag-1 serial correlation do not, together, contradict uniform random characters.
@@ -17,6 +18,7 @@ Everything runs as DataFrame expressions.  Offsets count code points; ends are e
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,17 +32,22 @@ PATTERNS = [
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 ]
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
-BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
-BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-HEX = "0123456789ABCDEF"
-# Natural log of (chance of one random character) / (chance in ordinary writing), by encoding, for a
-# lower-case letter, an upper-case letter, a digit and a sign.  Writing in base64's alphabet is taken as
-# 85 % lower-case letters, 8 % capitals, 5 % digits and 2 % signs; in the other two as 95 % letters.
-EVIDENCE = {
-    "base64": [math.log(1 / 64 / p) for p in (0.85 / 26, 0.08 / 26, 0.05 / 10, 0.02 / 2)],
-    "base32": [0.0, math.log(1 / 32 / (0.95 / 26)), math.log(1 / 32 / (0.05 / 6)), 0.0],
-    "hex": [0.0, math.log(1 / 16 / (0.95 / 6)), math.log(1 / 16 / (0.05 / 10)), 0.0],
-}
+CAPITALS, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+LETTERS = CAPITALS.lower()
+BASE64 = CAPITALS + LETTERS + DIGITS + "+/"
+# Shares of characters in ordinary writing.  In one case, letters tell by how common they are; digits are 5 %.
+ONE_CASE = {"aeinorst": 0.59, "bcdfghlmpu": 0.27, "jkqvwxyz": 0.09, DIGITS: 0.05}
+SHOUTED = {kind.upper(): share for kind, share in ONE_CASE.items()}
+# Pattern, alphabet and writing of each encoding, from the narrowest.
+ENCODINGS = [
+    ("^[0-9A-F]+$", DIGITS + "ABCDEF", {"ABCDEF": 0.95, DIGITS: 0.05}),
+    ("^[A-Z2-7]+$", CAPITALS + "234567", SHOUTED),
+    ("^[a-z2-7]+$", LETTERS + "234567", ONE_CASE),
+    ("^[A-Z0-9]+$", CAPITALS + DIGITS, SHOUTED),
+    ("^[a-z0-9]+$", LETTERS + DIGITS, ONE_CASE),
+    ("^[A-Za-z0-9]+$", BASE64[:62], {LETTERS: 0.87, CAPITALS: 0.08, DIGITS: 0.05}),
+    ("", BASE64, {LETTERS: 0.85, CAPITALS: 0.08, DIGITS: 0.05, "+/_-": 0.02}),
+]
 RANDOM_LIMIT = 20.52  # the upper 0.1 % point of chi-squared with 5 degrees of freedom
 SPAN = "array<struct<start:bigint,rank:int,kind:string,end:bigint>>"
 
@@ -59,24 +66,24 @@ def _spans(text: Column, found: Column, pattern: str, rank: int, kind: str) -> C
     return F.when(F.size(found) > 0, spans.cast(SPAN)).otherwise(F.array().cast(SPAN))
 
 
-def _count(token: Column, others: str) -> Column:
-    return F.length(F.regexp_replace(token, others, ""))
+def _by_encoding(token: Column, value: Callable[[str, dict[str, float]], Column]) -> Column:
+    """``value`` of the narrowest encoding that has all the token's characters."""
+    return F.coalesce(*[F.when(token.rlike(pattern), value(alphabet, writing)) for pattern, alphabet, writing in ENCODINGS])
 
 
 def _written(token: Column) -> Column:
     """Upper bound of log10 of the p-value that ordinary writing made the token."""
-    counts = [_count(token, x) for x in ("[^a-z]", "[^A-Z]", "[^0-9]", "[A-Za-z0-9]")]
-
-    def bound(encoding: str) -> Column:
-        return -sum((n * F.lit(w) for n, w in zip(counts, EVIDENCE[encoding])), F.lit(0.0)) / math.log(10)
+    def bound(alphabet: str, writing: dict[str, float]) -> Column:
+        # For each kind of character, how much likelier it is among random characters than in writing.
+        return -sum((F.length(F.regexp_replace(token, f"[^{kind}]", "")) * F.lit(math.log10(sum(c in kind for c in alphabet) / len(alphabet) / share))
+                     for kind, share in writing.items()), F.lit(0.0))
 
-    return F.least(F.lit(0.0), F.when(token.rlike("^[0-9]+$"), 0.0).when(token.rlike("^[0-9A-F]+$"), bound("hex"))
-                   .when(token.rlike("^[A-Z2-7]+$"), bound("base32")).otherwise(bound("base64")))
+    return F.least(F.lit(0.0), F.when(token.rlike("^[0-9]+$"), 0.0).otherwise(_by_encoding(token, bound)))
 
 
 def _battery(token: Column) -> Column:
     """Sum of the three tests' statistics: chi-squared with 5 degrees of freedom if characters are random."""
-    alphabet = F.when(token.rlike("^[0-9A-F]+$"), HEX).when(token.rlike("^[A-Z2-7]+$"), BASE32).otherwise(BASE64)
+    alphabet = _by_encoding(token, lambda alphabet, _: F.lit(alphabet))
     chars = F.array_remove(F.split(F.translate(token, "-_", "+/"), ""), "")
     return let(F.transform(chars, lambda c: (F.instr(alphabet, c) - 0.5) / F.length(alphabet)), _statistic)
 
