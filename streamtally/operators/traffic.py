@@ -51,6 +51,21 @@ def traffic_by_business(samples: DataFrame, size: str = "10 seconds") -> DataFra
     return out.select("window_start", "window_end", "isp", "business", "value")
 
 
+def traffic_parts(samples: DataFrame, size: str = "10 seconds") -> DataFrame:
+    """Sums of some samples per window, ISP and business, with their ``first`` record; :func:`add_up_parts` joins them."""
+    flat = samples.select("arrival_ts", "partition", "offset", F.col("labels.isp").alias("isp"),
+                          F.col("labels.business").alias("business"), "value")
+    return window_aggregate(flat, ["isp", "business"], "arrival_ts", size,
+                            [F.sum("value").alias("value"), F.min(F.struct("arrival_ts", "partition", "offset")).alias("first")])
+
+
+def add_up_parts(parts: DataFrame, by_business: bool = False) -> DataFrame:
+    """Sums per window, ISP and business, or per window and business with the ISP of the window's first record."""
+    if by_business:
+        return parts.groupBy("window_start", "window_end", "business").agg(F.min_by("isp", "first").alias("isp"), F.sum("value").alias("value"))
+    return parts.groupBy("window_start", "window_end", "isp", "business").agg(F.sum("value").alias("value"))
+
+
 def traffic_by_label(samples: DataFrame, keys: dict, size: str = "10 seconds",
                      with_samples: bool = False) -> DataFrame:
     """Sum per window and any labels or computed keys, given as ``{name: Column}``."""

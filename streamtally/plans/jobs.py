@@ -1,154 +1,158 @@
 """The streaming jobs: topic or feed in, windowed results out to stores and text.
 
-Each job is a Structured Streaming query with a checkpoint (read position and
-window state) and a ``foreachBatch`` sink that overwrites its own batch
-folder, so a restart loses nothing and a replayed batch doubles nothing.
-``available_now=True`` processes what the source holds and stops, which is
-how a stored log is replayed; ``False`` keeps the job running.
+Each job is a Structured Streaming query with a checkpoint (the read position) and a ``foreachBatch`` sink.  What a job
+must remember is in tables of numbered batches beside its output or in its checkpoint folder: which records it has
+read, and partial sums per batch.  Writing a batch again replaces just that batch, so a restart loses nothing and a
+replayed batch doubles nothing.  ``available_now=True`` processes what the source holds and stops, which is how a
+stored log is replayed; ``False`` keeps the job running.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.coerce import millis_timestamp
 from streamtally.functions.text import tuple_line
-from streamtally.functions.times import duration_ms
 from streamtally.operators import decode as dec
 from streamtally.operators.enrich import enrich_with_age
 from streamtally.operators.records import dedupe_records
-from streamtally.operators.traffic import to_kv_records, traffic_by_business, traffic_by_isp_business
+from streamtally.operators.traffic import add_up_parts, to_kv_records, traffic_parts
 from streamtally.operators.visits import mark_late_events, visits_per_user
 from streamtally.operators.windows import window_aggregate
 from streamtally.operators.words import tokenize
 from streamtally.sinks import store as kv
+from streamtally.sinks.batches import BATCH, merge_batches, read_batches, write_batch
 from streamtally.sinks.text import write_text
-from streamtally.sources.topic import read_topic
+from streamtally.sinks.window_lines import WindowLines
+from streamtally.sources.topic import read_topic, read_topic_from_latest
 from streamtally.streaming.runner import run_until_done, start
+from streamtally.streaming.seen import merge_seen, unseen_records
 
 
 def traffic_job(spark: SparkSession, topic: str, store: str, checkpoint: str,
                 size: str = "10 seconds", as_coded: bool = False, topic_options: dict | None = None,
-                available_now: bool = True, timeout_s: float | None = None):
+                available_now: bool = True, timeout_s: float | None = None, from_latest: bool = False):
     """Metric topic → per-window traffic sums → key-value store (``<isp>-<business>:<end ms>``).
 
-    Bad messages are dropped and doubled records removed.  No record is too
-    late, however far its partition lags behind the others; sums run in update mode, so every batch upserts the current
-    sum of each window it touched.  ``as_coded`` groups by business only and
-    takes the ISP of each window's first record.
+    Bad messages are dropped and each record counts once.  No record is too late, however far its partition lags
+    behind the others: every batch saves the sums of its own records, and upserts the totals of the windows it touched.
+    ``as_coded`` groups by business only and takes the ISP of each window's first record.  ``from_latest`` leaves out
+    what the topic held when the job first started.
     """
-    stream = read_topic(spark, topic, topic_options)
-    samples = dedupe_records(dec.decode_traffic(stream))
-    sums = traffic_by_business(samples, size) if as_coded else traffic_by_isp_business(samples, size)
+    stream = read_topic_from_latest(spark, topic, checkpoint, topic_options) if from_latest else read_topic(spark, topic, topic_options)
+    seen, parts = f"{checkpoint.rstrip('/')}/seen", f"{checkpoint.rstrip('/')}/parts"
+    keys = ["window_start", "business"] if as_coded else ["window_start", "isp", "business"]
 
-    def on_batch(df: DataFrame, epoch: int) -> None:
-        kv.upsert(to_kv_records(df, first_isp=as_coded), store, epoch, ["key"])
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start", "window_end", "isp", "business").agg(
+            F.sum("value").alias("value"), F.min("first").alias("first"), F.max(BATCH).alias(BATCH))
+
+    def on_batch(batch: DataFrame, epoch: int) -> None:
+        labels = F.struct(F.col("labels.isp").alias("isp"), F.col("labels.business").alias("business")).alias("labels")
+        samples = dec.decode_traffic(batch).select("partition", "offset", "arrival_ts", "value", labels).persist()
+        try:
+            write_batch(traffic_parts(unseen_records(samples, seen, epoch), size), parts, epoch)
+        finally:
+            samples.unpersist()
+        every = read_batches(spark, parts, before=epoch + 1)
+        touched = read_batches(spark, parts).filter(F.col(BATCH) == epoch)
+        low, high = touched.agg(F.min("window_start"), F.max("window_start")).first()
+        if low is None:
+            return
+        same = [F.col(f"every.{k}").eqNullSafe(F.col(f"touched.{k}")) for k in keys]
+        every = every.filter(F.col("window_start").between(low, high)).alias("every").join(touched.select(*keys).alias("touched"), same, "left_semi")
+        kv.upsert(to_kv_records(add_up_parts(every, as_coded), first_isp=as_coded), store, epoch, ["key"])
+        merge_seen(spark, seen, epoch)
+        merge_batches(spark, parts, combine, epoch)
+        kv.merge_kv(spark, store, epoch)
 
-    query = start(sums, checkpoint, on_batch, "update", available_now, processing_time="5 seconds",
-                  name=None)
+    query = start(stream, checkpoint, on_batch, "append", available_now, processing_time="5 seconds")
     if available_now:
         run_until_done(query, timeout_s)
     return query
 
 
 def visit_count_job(spark: SparkSession, topic: str, out: str, checkpoint: str, size: str = "2 seconds",
-                    topic_options: dict | None = None, available_now: bool = True, timeout_s: float | None = None):
+                    topic_options: dict | None = None, available_now: bool = True, timeout_s: float | None = None,
+                    flush: bool = False):
     """Visit topic → drop late records (per-record watermark per partition) → counts per user and window.
 
-    Each batch: decode, apply the late rule seeded with every partition's
-    largest event time so far (a tiny state table in ``out/state``), add
-    the batch's counts to ``out/counts`` and write the ``(name,count)`` lines
-    of the windows the batch closed to ``out/lines``.  All are written per
-    batch id, so a replay is harmless.  :func:`visit_counts` reads the totals.
+    Each batch applies the late rule, going on from every partition's largest event time so far (``out/state``), and
+    adds its counts to ``out``.  A window closes once every partition seen so far has passed its end.  :func:`visit_counts`
+    reads the counts and :func:`visit_lines` the ``(name,count)`` lines of closed windows.  ``flush`` closes
+    the open windows when a bounded replay ends.
     """
     stream = read_topic(spark, topic, topic_options)
-    stream = dedupe_records(stream)
-    state_path, counts_path = f"{out}/state", f"{out}/counts"
+    state, seen = f"{out}/state", f"{out}/seen"
+    lines = visit_lines(out)
+
+    def furthest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("partition").agg(F.max("max_event_ms").alias("max_event_ms"), F.max(BATCH).alias(BATCH))
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        visits = (dec.decode_visits(batch)
-                  .withColumn("event_ms", F.col("timeLong"))
-                  .withColumn("event_ts", millis_timestamp(F.col("timeLong"))))
-        prior = _read_state(spark, state_path, epoch)
-        marked = mark_late_events(visits, size, prior=prior).persist()
+        decoded = dec.decode_visits(batch).select("partition", "offset", "name", F.col("timeLong").alias("event_ms")).persist()
+        visits = unseen_records(decoded, seen, epoch).withColumn("event_ts", millis_timestamp(F.col("event_ms"))).persist()
         try:
-            seen = marked.groupBy("partition").agg(F.max("event_ms").alias("max_event_ms"))
-            if prior is not None:
-                seen = (seen.unionByName(prior).groupBy("partition")
-                        .agg(F.max("max_event_ms").alias("max_event_ms")))
-            kv.upsert(seen, state_path, epoch, ["partition"])
-            counts = visits_per_user(marked.filter(~F.col("late")), size)
-            (counts.withColumn("hour", F.date_format("window_start", "yyyy-MM-dd-HH"))
-                   .write.mode("overwrite").partitionBy("hour").parquet(f"{counts_path}/batch={epoch}"))
+            prior = read_batches(spark, state, before=epoch)
+            marked = mark_late_events(visits, size, prior=None if prior is None else furthest(prior).drop(BATCH))
+            write_batch(visits.groupBy("partition").agg(F.max("event_ms").alias("max_event_ms")), state, epoch)
+            lines.add(visits_per_user(marked.filter(~F.col("late")), size), epoch)
         finally:
-            marked.unpersist()
-        _write_closed_lines(spark, out, epoch, prior, size)
+            visits.unpersist()
+            decoded.unpersist()
+        (closed,) = furthest(read_batches(spark, state, before=epoch + 1)).agg(F.min("max_event_ms")).first()
+        lines.close(spark, closed, epoch)
+        merge_batches(spark, state, furthest, epoch)
+        merge_seen(spark, seen, epoch)
 
     query = start(stream, checkpoint, on_batch, "append", available_now, processing_time="5 seconds")
     if available_now:
         run_until_done(query, timeout_s)
+        if flush:
+            lines.flush(spark)
     return query
 
 
-def _watermark(state) -> int | None:
-    """The operator watermark: the least of the partitions' largest event times (one small row)."""
-    if state is None:
-        return None
-    row = state.agg(F.min("max_event_ms").alias("wm")).first()
-    return row["wm"] if row else None
+def visit_lines(out: str) -> WindowLines:
+    """Counts and text lines of a visits job: ``(name,count)`` per user and closed window."""
+    return WindowLines(out, ["name"], tuple_line(F.col("name"), F.col("count")))
 
 
-def _write_closed_lines(spark: SparkSession, out: str, epoch: int, prior, size: str) -> None:
-    """Write ``(name,count)`` lines for the windows this batch closed.
+def visit_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Total counts per window and name over all batches of a visits job, open windows included."""
+    return visit_lines(out).counts(spark)
 
-    A window closes once every partition seen so far has passed its end
-    (end - 1 <= watermark); later records for it are late and dropped, so its
-    count is final.  Counts are partitioned by hour, so reading the closed
-    windows prunes to the hours they span.
-    """
-    before, after = _watermark(prior), _watermark(_read_state(spark, f"{out}/state", epoch + 1))
-    if after is None or (before is not None and after <= before):
-        return
-    counts = spark.read.option("basePath", f"{out}/counts").parquet(f"{out}/counts")
-    end_ms = F.unix_millis("window_end") - F.lit(1)
-    closed = end_ms <= F.lit(after)
-    if before is not None:
-        closed = closed & (end_ms > F.lit(before))
-        counts = counts.filter(F.col("hour") >= F.date_format(F.timestamp_millis(F.lit(before - duration_ms(size))), "yyyy-MM-dd-HH"))
-    totals = (counts.filter(closed).groupBy("window_start", "name").agg(F.sum("count").alias("count")))
-    write_text(totals, f"{out}/lines", tuple_line(F.col("name"), F.col("count")), batch_id=epoch)
-
-
-def _read_state(spark: SparkSession, path: str, epoch: int):
-    """Largest event time of each partition before batch ``epoch``; None if no batch has been written.
-
-    Any other failure to read stops the batch: without the state, late visits would count.
-    """
-    try:
-        raw = spark.read.option("basePath", path).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    raw = raw.filter(F.col(kv.BATCH) < F.lit(epoch))
-    return raw.groupBy("partition").agg(F.max("max_event_ms").alias("max_event_ms"))
 
+def activity_lines(out: str) -> WindowLines:
+    """Counts and text lines of an activity job: ``(user,window start,count)``, with the start as Java prints a date."""
+    start_text = F.date_format("window_start", "EEE MMM dd HH:mm:ss 'UTC' yyyy")
+    return WindowLines(out, ["user_id"], tuple_line(F.col("user_id"), start_text, F.col("count")))
 
-def visit_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Total counts per window and name over all batches of a visit job, with lines.
 
-    Includes windows still open when the job stopped; the text folder holds
-    only windows that closed.
-    """
-    counts = spark.read.option("basePath", f"{out}/counts").parquet(f"{out}/counts")
-    total = counts.groupBy("window_start", "window_end", "name").agg(F.sum("count").alias("count"))
-    return total.withColumn("line", tuple_line(F.col("name"), F.col("count")))
+def word_lines(out: str) -> WindowLines:
+    """Counts and text lines of a words job: ``(word,count)``."""
+    return WindowLines(out, ["word"], tuple_line(F.col("word"), F.col("count")))
 
 
-def write_visit_lines(counts: DataFrame, path: str) -> None:
-    write_text(counts, path, F.col("line"))
+def windowed_count_job(spark: SparkSession, stream: DataFrame, lines: WindowLines, checkpoint: str, size: str,
+                       slide: str | None = None, available_now: bool = True, timeout_s: float | None = None, flush: bool = False):
+    """Counts per key and window of ``arrival_ts`` of a stream, and a text line for each once the window is closed.
+
+    Rows arrive in order, so a window closes when later ones come.  A window that is open when the job stops goes on
+    after a restart.  ``flush`` closes the open windows when the feed has ended.
+    """
+    def on_batch(batch: DataFrame, epoch: int) -> None:
+        lines.add(window_aggregate(batch, lines.keys, "arrival_ts", size, [F.count(F.lit(1)).alias("count")], slide=slide), epoch)
+        (latest,) = batch.agg(F.max(F.unix_millis("arrival_ts"))).first()
+        lines.close(spark, latest, epoch)
+
+    query = start(stream, checkpoint, on_batch, "append", available_now, processing_time="5 seconds")
+    if available_now:
+        run_until_done(query, timeout_s)
+        if flush:
+            lines.flush(spark)
+    return query
 
 
 def enrichment_job(spark: SparkSession, topic: str, docs: DataFrame, out: str, checkpoint: str,
@@ -174,21 +178,5 @@ def enrichment_job(spark: SparkSession, topic: str, docs: DataFrame, out: str, c
     return query
 
 
-def windowed_count_job(spark: SparkSession, stream: DataFrame, keys: list[str], time_col: str, size: str,
-                       store: str, checkpoint: str, slide: str | None = None,
-                       available_now: bool = True, timeout_s: float | None = None):
-    """Counts per key and arrival window of a stream, upserted into a keyed store per window."""
-    counted = window_aggregate(stream, keys, time_col, size,
-                               [F.count(F.lit(1)).alias("count")], slide=slide)
-
-    def on_batch(df: DataFrame, epoch: int) -> None:
-        kv.upsert(df, store, epoch, ["window_start"] + keys)
-
-    query = start(counted, checkpoint, on_batch, "update", available_now, processing_time="5 seconds")
-    if available_now:
-        run_until_done(query, timeout_s)
-    return query
-
-
 def word_stream(lines: DataFrame, sep: str) -> DataFrame:
     return tokenize(lines.select("arrival_ts", "value"), sep)

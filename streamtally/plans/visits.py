@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.coerce import millis_timestamp
-from streamtally.functions.text import tuple_line
 from streamtally.operators import decode as dec
 from streamtally.operators import records as rec
 from streamtally.operators import visits as vi
 from streamtally.operators.windows import window_aggregate, window_apply
 from streamtally.plans import jobs
 from streamtally.plans.tables import log, path_of
-from streamtally.session import work_dir
+from streamtally.session import configure, work_dir
+from streamtally.sinks.window_lines import WindowLines
 
 
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +81,19 @@ def visits_by_biz(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the visits job over the stored topic; return the counts and their text lines."""
+    return _run_visit_job(spark, data_dir).counts(spark).select("window_start", "window_end", "name", "count", "line")
+
+
+def visit_count_job_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text lines that the visits job writes: ``(name,count)`` once per user and closed window."""
+    return _run_visit_job(spark, data_dir).lines(spark)
+
+
+def _run_visit_job(spark: SparkSession, data_dir: str) -> WindowLines:
+    configure(spark)
     out = work_dir(spark, "visit-job")
-    jobs.visit_count_job(spark, path_of(data_dir, "visit_log"), out, work_dir(spark, "visit-ckpt"))
-    counts = jobs.visit_counts(spark, out)
-    return counts.select("window_start", "window_end", "name", "count",
-                         tuple_line(F.col("name"), F.col("count")).alias("line"))
+    jobs.visit_count_job(spark, path_of(data_dir, "visit_log"), out, work_dir(spark, "visit-ckpt"), flush=True)
+    return jobs.visit_lines(out)
 
 
 def watermark_visit_counts(spark: SparkSession, data_dir: str, delay: str = "0 seconds") -> DataFrame:

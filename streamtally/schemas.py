@@ -61,6 +61,13 @@ LINE_FEED = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+PINGS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("arrival_ts", T.TimestampType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("ts_ms", T.LongType()),
+])
+
 CORRUPT = "_corrupt"
 
 

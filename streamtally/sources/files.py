@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.schemas import LINE_FEED
+from streamtally.storage import stream_parquet
+
 
 def read_lines(spark: SparkSession, path: str, stream: bool = True) -> DataFrame:
     """One row per text line of the files in ``path``.
@@ -40,15 +43,6 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-
 def stream_line_table(spark: SparkSession, path: str) -> DataFrame:
     """Stream a stored line feed: new Parquet segments are picked up once each."""
-    import os
-    from streamtally.schemas import LINE_FEED
-    reader = spark.readStream.schema(LINE_FEED)
-    local = path.replace("file:", "", 1)
-    if os.path.isfile(local):
-        folder, name = os.path.split(local)
-        reader, path = reader.option("pathGlobFilter", name), folder
-    return reader.parquet(path).select(
-        "file_name", "line_no", "arrival_ts", F.col("line").alias("value"))
+    return stream_parquet(spark, path, LINE_FEED).select("file_name", "line_no", "arrival_ts", F.col("line").alias("value"))

@@ -9,13 +9,14 @@ be read as a batch table or as a file stream.
 from __future__ import annotations
 
 import json
-import os
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.schemas import ENVELOPE
+from streamtally.storage import is_complete, stream_parquet
 
 ENVELOPE_COLUMNS = ["partition", "offset", "arrival_ts", "value"]
 
@@ -33,23 +34,6 @@ def _is_kafka(options: dict | None) -> bool:
     return bool(options) and any(k.startswith("kafka.") for k in options)
 
 
-def _file_source(spark: SparkSession, path: str, stream: bool, options: dict | None = None):
-    """Reader for a Parquet log given as one file or a folder of segment files."""
-    reader = spark.readStream if stream else spark.read
-    reader = reader.schema(ENVELOPE)
-    local = path.replace("file:", "", 1)
-    if stream and os.path.isfile(local):
-        # A file stream watches a folder; narrow it to this one file.
-        folder, name = os.path.split(local)
-        reader = reader.option("pathGlobFilter", name)
-        path = folder
-    elif stream:
-        reader = reader.option("recursiveFileLookup", "true")
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    return reader.parquet(path)
-
-
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a stored message log into the envelope (declared schema)."""
     return _envelope(spark.read.schema(ENVELOPE).parquet(path))
@@ -88,7 +72,7 @@ def read_topic(spark: SparkSession, topic: str, options: dict | None = None) ->
             F.col("timestamp").alias("arrival_ts"),
             F.col("value").cast("string").alias("value"),
         )
-    return _envelope(_file_source(spark, topic, True, opts))
+    return _envelope(stream_parquet(spark, topic, ENVELOPE, opts))
 
 
 def starting_offsets_json(topic: str, offsets: dict[int, int]) -> str:
@@ -127,24 +111,26 @@ def read_from_position(df: DataFrame, position) -> DataFrame:
     raise TypeError(f"unsupported start position: {position!r}")
 
 
-def read_topic_from_latest(spark: SparkSession, topic: str, options: dict | None = None) -> DataFrame:
-    """Stream only records appended after the query starts.
+def end_position(spark: SparkSession, topic: str, saved: str) -> dict[int, int]:
+    """The last offset of each partition of a stored log at the first call; later calls read it from ``saved``."""
+    if not is_complete(spark, saved):
+        ends = read_log(spark, topic).groupBy("partition").agg(F.max("offset").alias("offset"))
+        ends.coalesce(1).write.mode("overwrite").parquet(saved)
+    return {r["partition"]: r["offset"] for r in spark.read.schema("partition int, offset long").parquet(saved).collect()}
+
+
+def read_topic_from_latest(spark: SparkSession, topic: str, checkpoint: str, options: dict | None = None) -> DataFrame:
+    """Stream only records appended after the job with this ``checkpoint`` first started.
 
-    Kafka: ``startingOffsets=latest``.  A stored-log folder: the segment
-    files present when the stream is defined are listed once and skipped, so
-    only segments that land later are read.
+    The position is taken once and kept in ``checkpoint``, so a restart also reads what was appended while the job was
+    stopped.  Kafka: ``startingOffsets=latest``, which Spark keeps in the checkpoint itself.  A stored log: the last
+    offset of each partition.  A partition that appears later is read from its beginning.
     """
     opts = dict(options or {})
     if _is_kafka(opts):
-        opts["startingOffsets"] = "latest"
-        return read_topic(spark, topic, opts)
-    present = []
-    local = topic.replace("file:", "", 1)
-    if os.path.isdir(local):
-        for root, _, files in os.walk(local):
-            present.extend(os.path.join(root, f) for f in files)
-    raw = _file_source(spark, topic, True, opts)
-    if present:
-        path = F.regexp_replace(F.col("_metadata.file_path"), "^file:(//)?", "")
-        raw = raw.filter(~path.isin(sorted(present)))
-    return _envelope(raw)
+        return read_topic(spark, topic, opts | {"startingOffsets": "latest"})
+    ends = end_position(spark, topic, f"{checkpoint.rstrip('/')}/start_position")
+    # One comparison for each topic partition: the scan uses them to skip files that hold older records only.
+    newer = reduce(lambda a, b: a | b, [(F.col("partition") == p) & (F.col("offset") > o) for p, o in sorted(ends.items())],
+                   ~F.col("partition").isin(sorted(ends)))
+    return read_topic(spark, topic, opts).filter(newer)
