@@ -236,6 +236,17 @@ def filter_valid_events(df: DataFrame) -> DataFrame:
     return df.filter(F.col("productID").isNotNull())
 
 
+def purchases(df: DataFrame) -> DataFrame:
+    """User events of type ``purchase``, in any case, with a usable product id."""
+    return filter_valid_events(extract_user_events(df)).filter(F.lower("eventType") == "purchase") \
+        .select("partition", "offset", "arrival_ts", "userID", "productID")
+
+
+def named_visits(df: DataFrame) -> DataFrame:
+    """Business ids of the visits that name a user."""
+    return decode_visits(df).filter(F.col("name").isNotNull()).select("partition", "offset", "arrival_ts", "name", "bizID")
+
+
 def parse_user_docs(docs: DataFrame) -> DataFrame:
     """User documents to a typed dimension ``doc_id, age, city, tier``.
 

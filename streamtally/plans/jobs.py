@@ -9,13 +9,15 @@ stored log is replayed; ``False`` keeps the job running.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.coerce import millis_timestamp
 from streamtally.functions.text import tuple_line
 from streamtally.operators import decode as dec
-from streamtally.operators.enrich import enrich_with_age
+from streamtally.operators.enrich import credit_purchases, enrich_as_of, enrich_with_age
 from streamtally.operators.records import dedupe_records
 from streamtally.operators.traffic import add_up_parts, to_kv_records, traffic_parts
 from streamtally.operators.visits import mark_late_events, visits_per_user
@@ -25,6 +27,7 @@ from streamtally.sinks import store as kv
 from streamtally.sinks.batches import BATCH, merge_batches, read_batches, write_batch
 from streamtally.sinks.text import write_text
 from streamtally.sinks.window_lines import WindowLines
+from streamtally.sources.files import read_lines
 from streamtally.sources.topic import read_topic, read_topic_from_latest
 from streamtally.streaming.runner import run_until_done, start
 from streamtally.streaming.seen import merge_seen, unseen_records
@@ -178,5 +181,120 @@ def enrichment_job(spark: SparkSession, topic: str, docs: DataFrame, out: str, c
     return query
 
 
+def file_word_job(spark: SparkSession, folder: str, out: str, checkpoint: str, sep: str = " ",
+                  available_now: bool = True, timeout_s: float | None = None):
+    """Folder of text files → words per file → counts in ``out/counts`` and ``(file,word,count)`` lines in ``out/lines``.
+
+    A file belongs to one batch as a whole, so its counts are final once they are written.  Files that are added later
+    are taken up as they come, and none is read twice, also after a restart.
+    """
+    words = tokenize(read_lines(spark, folder).select("file_name", "value"), sep)
+
+    def on_batch(batch: DataFrame, epoch: int) -> None:
+        write_batch(batch.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("count")), f"{out}/counts", epoch)
+        written = read_batches(spark, f"{out}/counts").filter(F.col(BATCH) == epoch)
+        write_text(written.select("file_name", "word", "count"), f"{out}/lines", batch_id=epoch)
+
+    query = start(words, checkpoint, on_batch, "append", available_now, processing_time="5 seconds")
+    if available_now:
+        run_until_done(query, timeout_s)
+    return query
+
+
+def enrichment_as_of_arrival_job(spark: SparkSession, topic: str, index: Callable[[], DataFrame], out: str, checkpoint: str,
+                                 topic_options: dict | None = None, available_now: bool = True, timeout_s: float | None = None):
+    """User event topic → valid events → the age that each user's document held when the event arrived.
+
+    ``index()`` gives all versions of the documents (:func:`streamtally.operators.enrich.document_versions`).  It is
+    called for every batch, so changes made while the job runs are taken up.  Rows go to ``out``, one batch each.
+    """
+    seen = f"{checkpoint.rstrip('/')}/seen"
+
+    def on_batch(batch: DataFrame, epoch: int) -> None:
+        events = dec.filter_valid_events(dec.extract_user_events(batch)).persist()
+        try:
+            write_batch(enrich_as_of(unseen_records(events, seen, epoch), index()), out, epoch)
+        finally:
+            events.unpersist()
+        merge_seen(spark, seen, epoch)
+
+    query = start(read_topic(spark, topic, topic_options), checkpoint, on_batch, "append", available_now, processing_time="5 seconds")
+    if available_now:
+        run_until_done(query, timeout_s)
+    return query
+
+
+def attribution_job(spark: SparkSession, events: str, visits: str, out: str, checkpoint: str, within: str = "30 minutes",
+                    available_now: bool = True, timeout_s: float | None = None, flush: bool = False):
+    """User event topic and visit topic → each purchase with its user's last visit within ``within`` before it.
+
+    Either topic may run ahead, so a purchase waits until every partition of both has been read past its arrival time;
+    then its credit is written to ``out`` (:func:`attributions` reads it).  Visits are kept for ``within`` longer than
+    that, and are then left out when their batches are merged.  ``flush`` settles the purchases that
+    still wait when a bounded replay ends.
+    """
+    state = checkpoint.rstrip("/")
+    span = F.expr(f"INTERVAL {within}")
+
+    def furthest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("topic", "partition").agg(F.max("arrival_ts").alias("arrival_ts"), F.max(BATCH).alias(BATCH))
+
+    def settled(before: int):
+        """The time up to which all partitions have been read; it never falls when a partition appears that is behind."""
+        rows = read_batches(spark, f"{state}/settled", before)
+        return None if rows is None else rows.agg(F.max("arrival_ts")).first()[0]
+
+    def settle(epoch: int, since, until, version: int) -> None:
+        waiting = read_batches(spark, f"{state}/purchases", before=epoch + 1)
+        if until is not None:
+            waiting = waiting.filter(F.col("arrival_ts") < F.lit(until))
+        if since is not None:
+            waiting = waiting.filter((F.col("arrival_ts") >= F.lit(since)) | (F.col(BATCH) == epoch))
+        known = read_batches(spark, f"{state}/visits", before=epoch + 1)
+        (oldest,) = waiting.agg(F.min("arrival_ts") - span).first()
+        if oldest is not None:
+            write_batch(credit_purchases(waiting.drop(BATCH), known.filter(F.col("arrival_ts") >= F.lit(oldest)), span), out, version)
+
+    def on_batch(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        try:
+            for topic, decode in (("purchases", dec.purchases), ("visits", dec.named_visits)):
+                rows = decode(batch.filter(F.col("topic") == topic).drop("topic")).persist()
+                write_batch(unseen_records(rows, f"{state}/seen-{topic}", epoch), f"{state}/{topic}", epoch)
+                rows.unpersist()
+            write_batch(batch.groupBy("topic", "partition").agg(F.max("arrival_ts").alias("arrival_ts")), f"{state}/progress", epoch)
+        finally:
+            batch.unpersist()
+        ends = furthest(read_batches(spark, f"{state}/progress", before=epoch + 1))
+        topics, until = ends.agg(F.count_distinct("topic"), F.min("arrival_ts")).first()
+        since = settled(epoch)
+        until = max(t for t in (since, until) if t is not None) if topics == 2 else since
+        write_batch(spark.createDataFrame([(until,)], "arrival_ts timestamp").coalesce(1), f"{state}/settled", epoch)
+        if until is not None:
+            settle(epoch, since, until, 2 * epoch)
+        merge_seen(spark, f"{state}/seen-purchases", epoch)
+        merge_seen(spark, f"{state}/seen-visits", epoch)
+        merge_batches(spark, f"{state}/progress", furthest, epoch)
+        if since is not None:
+            merge_batches(spark, f"{state}/purchases", lambda rows: rows.filter(F.col("arrival_ts") >= F.lit(since)), epoch)
+            merge_batches(spark, f"{state}/visits", lambda rows: rows.filter(F.col("arrival_ts") >= F.lit(since) - span), epoch)
+
+    both = read_topic(spark, events).withColumn("topic", F.lit("purchases")).unionByName(
+        read_topic(spark, visits).withColumn("topic", F.lit("visits")))
+    query = start(both, checkpoint, on_batch, "append", available_now, processing_time="5 seconds")
+    if available_now:
+        run_until_done(query, timeout_s)
+        rows = read_batches(spark, f"{state}/settled") if flush else None
+        if rows is not None:
+            last = rows.agg(F.max(BATCH)).first()[0]
+            settle(last, settled(last + 1), None, 2 * last + 1)
+    return query
+
+
+def attributions(spark: SparkSession, out: str) -> DataFrame:
+    """One row per purchase settled by an attribution job."""
+    return kv.read_store(spark, out, ["partition", "offset"])
+
+
 def word_stream(lines: DataFrame, sep: str) -> DataFrame:
     return tokenize(lines.select("arrival_ts", "value"), sep)

@@ -16,8 +16,11 @@ from streamtally.operators import analytics as an
 from streamtally.operators import decode as dec
 from streamtally.operators import records as rec
 from streamtally.operators import traffic as tr
+from streamtally.operators.billing import burstable_bill
+from streamtally.operators.spans import pauses
 from streamtally.operators.windows import window_aggregate
 from streamtally.plans import jobs
+from streamtally.plans.landing import land_metrics, landed
 from streamtally.plans.tables import log, path_of, table
 from streamtally.session import work_dir
 from streamtally.sinks import store as kv
@@ -180,6 +183,31 @@ def write_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text(spark, path)
 
 
+def metric_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the metric topic as tables, twice to show that a rerun changes nothing; the records of each hour accounted for."""
+    out = work_dir(spark, "landing")
+    for _ in range(2):
+        land_metrics(log(spark, data_dir, "metric_log"), out)
+    return landed(spark, out, "hours")
+
+
+def stale_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each series (host, business and metric) stopped reporting for over five minutes, and when it came back."""
+    samples = _samples(spark, data_dir, ["hostname", "business"], ("arrival_ts", "name"))
+    flat = samples.select("labels.hostname", "labels.business", "name", F.unix_micros("arrival_ts").alias("seen"))
+    until = log(spark, data_dir, "metric_log").agg(F.unix_micros(F.max("arrival_ts")))
+    series = ["hostname", "business", "name"]
+    found = pauses(flat, series, "seen", 5 * 60_000_000, until)
+    return found.select(*series, F.timestamp_micros("last_seen").alias("last_seen"), F.timestamp_micros("back_at").alias("back_at"))
+
+
+def traffic_billing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's traffic in total, and the 95th percentile of its 5-minute sums, for which it is billed."""
+    samples = _samples(spark, data_dir, ["uid"]).filter("labels.uid IS NOT NULL")
+    sums = tr.traffic_by_label(samples, {"uid": F.col("labels.uid")}, "5 minutes")
+    return burstable_bill(sums, "uid", "window_start", "value", 300)
+
+
 # -- store jobs ---------------------------------------------------------------
 
 def _store_with_snapshot(spark: SparkSession, data_dir: str) -> str:

@@ -10,9 +10,9 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def reference_sql(package: str = __package__) -> dict[str, str]:
     out = {}
-    for entry in resources.files(__package__).iterdir():
+    for entry in resources.files(package).iterdir():
         if entry.name.endswith(".sql"):
             out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
     return dict(sorted(out.items()))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.functions.coerce import millis_timestamp
+from streamtally.functions.coerce import integer_or_null, millis_timestamp
 from streamtally.operators import decode as dec
 from streamtally.operators import records as rec
 from streamtally.operators import visits as vi
+from streamtally.operators.spans import sessions
 from streamtally.operators.windows import window_aggregate, window_apply
 from streamtally.plans import jobs
 from streamtally.plans.tables import log, path_of
@@ -96,6 +97,16 @@ def _run_visit_job(spark: SparkSession, data_dir: str) -> WindowLines:
     return jobs.visit_lines(out)
 
 
+def visit_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits in sessions that end after thirty quiet minutes, by the visits' own times."""
+    parsed = dec.with_message(log(spark, data_dir, "visit_log"), ["timeLong", "name", "bizID"])
+    visits = rec.dedupe_records(parsed.filter("_obj").select(
+        "partition", "offset", "_msg.name", "_msg.bizID", integer_or_null(F.col("_msg.timeLong")).alias("event_ms")))
+    found = sessions(visits.filter("name IS NOT NULL AND event_ms IS NOT NULL"), ["name"], "event_ms", 30 * 60_000, "bizID")
+    return found.select("name", F.col("first").alias("first_ms"), F.col("last").alias("last_ms"), F.col("rows").alias("visits"),
+                        F.col("different").alias("businesses"))
+
+
 def watermark_visit_counts(spark: SparkSession, data_dir: str, delay: str = "0 seconds") -> DataFrame:
     """Per-user counts per 2 s event-time window on a stream with Spark's own watermark, append output.
 

@@ -10,28 +10,16 @@ from streamtally.storage import stream_parquet
 
 
 def read_lines(spark: SparkSession, path: str, stream: bool = True) -> DataFrame:
-    """One row per text line of the files in ``path``.
-
-    Returns ``file_name, line_no, arrival_ts, value``.  The arrival time is the
-    file's modification time (the moment it landed in the feed folder); lines
-    keep their text as given, empty lines included.  ``line_no`` is computed
-    per file from the byte position of the line, which Spark's text source
-    does not expose, so a stream reads whole files (``wholetext``) and splits
-    them on ``\\n``: every file is one task, which keeps line numbering exact.
+    """One row per line of the UTF-8 text files in ``path``: ``file_name, arrival_ts, value``.
+
+    A line ends at a newline; one carriage return right before it belongs to the line end.  Lines keep all other
+    characters, and empty lines count.  ``arrival_ts`` is the time the file was last changed.  A stream reads
+    each file once.  Large files are split over many tasks.
     """
-    reader = (spark.readStream if stream else spark.read).format("text").option("wholetext", "true")
-    raw = reader.load(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("arrival_ts"),
-        F.col("value").alias("text"),
-    )
-    body = F.regexp_replace(F.col("text"), r"\n\z", "")
-    return raw.select(
-        "file_name", "arrival_ts",
-        F.posexplode(F.split(body, "\n", -1)).alias("pos", "value"),
-    ).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "arrival_ts", "value"
-    )
+    reader = (spark.readStream if stream else spark.read).format("text").option("lineSep", "\n")
+    return reader.load(path).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_modification_time").alias("arrival_ts"),
+        F.regexp_replace("value", r"\r\z", "").alias("value"))
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:

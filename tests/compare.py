@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-STORED_TABLES = ["metric_log", "visit_log", "user_event_log", "user_docs", "activity_pings",
+STORED_TABLES = ["metric_log", "visit_log", "user_event_log", "user_docs", "user_doc_updates", "activity_pings",
                  "line_files", "hash_updates", "store_snapshot"]
 
 
