@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from streamtally.operators.decode import with_metric_fields
 from streamtally.storage import is_complete, list_folders
 
-HOUR = F.window("arrival_ts", "1 hour")["start"]
-
 
 def land_metrics(log: DataFrame, out: str) -> None:
     """Write ``samples``, ``quarantine`` and ``hours`` from a metric log to a new version of the tables in ``out``.
@@ -21,7 +19,7 @@ def land_metrics(log: DataFrame, out: str) -> None:
     spark = log.sparkSession
     versions = [int(name.partition("=")[2]) for name in list_folders(spark, out) if name.startswith("version=")]
     target = f"{out.rstrip('/')}/version={max(versions, default=0) + 1}"
-    decoded = with_metric_fields(log).withColumn("hour", HOUR)
+    decoded = with_metric_fields(log).withColumn("hour", F.window("arrival_ts", "1 hour")["start"])
     bad = decoded.filter("_reason IS NOT NULL").select("partition", "offset", "arrival_ts", "hour", F.col("_reason").alias("reason"), "value")
     bad.distinct().withColumn("_hour", F.date_format("hour", "yyyy-MM-dd-HH")).write.partitionBy("_hour").parquet(f"{target}/quarantine")
     good = decoded.filter("_reason IS NULL").select(

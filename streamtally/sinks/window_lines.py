@@ -1,9 +1,8 @@
 """Text lines of closed windows: exactly one per window and key, however often a job restarts.
 
-Every batch of a job adds its counts, and says up to which time windows are closed.  Lines are written by slot (a
-minute of windows) once the whole slot is closed.  Records of a partition that is read late may still change
-the counts of a closed slot; its lines are then written anew as a further version, and readers take the newest version
-of each slot.
+Every batch of a job adds its counts, and says up to which time windows are closed.  Lines are written in slots of a
+minute.  When more of a slot's windows close, or records of a partition that is read late change the count of a closed
+one, the slot is written anew as a further version, and readers take the newest version of each slot.
 """
 
 from __future__ import annotations
@@ -42,28 +41,30 @@ class WindowLines:
         rows = self._sum(read_batches(spark, f"{self.out}/counts", before))
         return rows.withColumn("line", self.line).drop("slot", BATCH)
 
-    def _write(self, spark: SparkSession, slots: DataFrame, before: int, version: int) -> None:
-        """Write the lines of ``slots`` as they stand before batch ``before``."""
-        slots = slots.select("slot").distinct()
-        rows = read_batches(spark, f"{self.out}/counts", before).join(slots, "slot", "left_semi")
+    def _write(self, spark: SparkSession, slots: DataFrame, closed: Column, before: int, version: int) -> None:
+        """Write the lines of the ``closed`` windows in ``slots`` as they stand before batch ``before``."""
+        slots = slots.select("slot").distinct().persist()
+        rows = read_batches(spark, f"{self.out}/counts", before).filter(closed).join(slots, "slot", "left_semi")
         (self._sum(rows).select(self.line.alias("value"), "slot").repartition("slot")
          .write.mode("overwrite").partitionBy("slot").text(f"{self.out}/lines/version={version}"))
         write_batch(slots, f"{self.out}/versions", version)
+        slots.unpersist()
 
     def close(self, spark: SparkSession, closed_ms: int | None, batch: int) -> None:
-        """Write the lines of slots that end at or before ``closed_ms`` and that this batch closed or changed."""
+        """Close the windows that end at or before ``closed_ms`` + 1, and write the lines that this batch closed or changed."""
         progress = f"{self.out}/closed"
         earlier = read_batches(spark, progress, before=batch)
-        before = earlier.agg(F.max("slot")).first()[0] if earlier is not None else None
-        # Slots below this number are closed; the number never falls, even if a partition appears that is far behind.
-        now = max((s for s in (before, None if closed_ms is None else (closed_ms + 1) // SLOT_MS) if s is not None), default=None)
-        write_batch(spark.createDataFrame([(now,)], "slot long").coalesce(1), progress, batch)
+        before = earlier.agg(F.max("closed_ms")).first()[0] if earlier is not None else None
+        # This time never falls, even if a partition appears that is far behind.
+        now = max((t for t in (before, closed_ms) if t is not None), default=None)
+        write_batch(spark.range(1).select(F.lit(now).cast("long").alias("closed_ms")), progress, batch)
         if now is not None:
-            new = F.lit(True) if before is None else (F.col("slot") >= before) | (F.col(BATCH) == batch)
-            slots = read_batches(spark, f"{self.out}/counts", before=batch + 1).filter((F.col("slot") < now) & new)
-            self._write(spark, slots, batch + 1, 2 * batch)
+            last_ms = F.unix_millis("window_end") - 1
+            new = F.lit(True) if before is None else (last_ms > before) | (F.col(BATCH) == batch)
+            slots = read_batches(spark, f"{self.out}/counts", before=batch + 1).filter((last_ms <= now) & new)
+            self._write(spark, slots, last_ms <= now, batch + 1, 2 * batch)
         merge_batches(spark, f"{self.out}/counts", self._sum, batch)
-        merge_batches(spark, progress, lambda rows: rows.agg(F.max("slot").alias("slot"), F.max(BATCH).alias(BATCH)), batch)
+        merge_batches(spark, progress, lambda rows: rows.agg(F.max("closed_ms").alias("closed_ms"), F.max(BATCH).alias(BATCH)), batch)
         merge_batches(spark, f"{self.out}/versions", lambda rows: rows.groupBy("slot").agg(F.max(BATCH).alias(BATCH)), 2 * batch)
 
     def flush(self, spark: SparkSession) -> None:
@@ -71,9 +72,9 @@ class WindowLines:
         progress = read_batches(spark, f"{self.out}/closed")
         if progress is None:
             return
-        last, closed = progress.agg(F.max(BATCH), F.max("slot")).first()
-        slots = read_batches(spark, f"{self.out}/counts").filter(F.lit(True) if closed is None else F.col("slot") >= closed)
-        self._write(spark, slots, last + 1, 2 * last + 1)
+        last, closed = progress.agg(F.max(BATCH), F.max("closed_ms")).first()
+        still_open = F.lit(True) if closed is None else F.unix_millis("window_end") - 1 > closed
+        self._write(spark, read_batches(spark, f"{self.out}/counts").filter(still_open), F.lit(True), last + 1, 2 * last + 1)
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """All lines of closed windows, one row each."""
