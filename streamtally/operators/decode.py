@@ -1,46 +1,28 @@
 """Decoders from raw message envelopes to typed records.
 
-One ``from_json`` per message with a narrow, declared schema of text leaves
-(plus a corrupt-record column), then explicit coercions.  Catalyst prunes the
-parsed struct to the fields a query uses, and everything stays in whole-stage
-codegen: no Python runs per row.
+One ``from_json`` per message with a narrow, declared schema of text leaves, then
+explicit coercions.  Everything stays in whole-stage codegen: no Python runs per
+row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamtally.functions.coerce import (
     absent_message, integer_or_null, truncated_long, utc_timestamp,
 )
-from streamtally.schemas import CORRUPT, LABEL_NAMES, LABELS, text_fields
+from streamtally.schemas import LABELS, text_fields
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT}
+# Labels in any other form than an object are null; the other fields are read all the same.
+METRIC = T.StructType([T.StructField("labels", LABELS), *text_fields(["name", "timestamp", "value"])])
 
 # Reasons a metric message is not a usable traffic sample, in the order checked.
 REASONS = ["absent", "malformed", "no_labels", "bad_timestamp", "bad_value"]
 
 
-def parse_text_fields(value: Column, names) -> Column:
-    """Parse a JSON message into a struct of text leaves plus ``_corrupt``."""
-    return F.from_json(value, text_fields(names), _JSON_OPTIONS)
-
-
-def is_one_value(value: Column) -> Column:
-    """True when nothing follows the JSON value that the text starts with.
-
-    The parser stops after the first value; within an array, more text is an
-    error and a second value a second element.
-    """
-    return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", _JSON_OPTIONS)) == 1, F.lit(False))
-
-
-def is_json_object(value: Column, parsed: Column) -> Column:
-    """True when the message is a JSON object (``{}`` included)."""
-    return (~absent_message(value)) & parsed.isNotNull() & parsed[CORRUPT].isNull() & is_one_value(value)
-
-
 def materialize(df: DataFrame, names: list[str]) -> DataFrame:
     """Fix ``names`` as computed columns that later filters cannot be pushed beneath.
 
@@ -54,41 +36,33 @@ def materialize(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(*[F.col(n) for n in names]))))
 
 
-def with_message(df: DataFrame, names, value_col: str = "value") -> DataFrame:
-    """Add ``_msg`` (text leaves of the parsed message) and ``_obj`` (is a JSON object), parsed once."""
-    out = df.withColumn("_msg", parse_text_fields(F.col(value_col), names))
-    out = out.withColumn("_obj", is_json_object(F.col(value_col), F.col("_msg")))
-    return materialize(out, ["_msg", "_obj"])
-
+def with_message(df: DataFrame, fields, value_col: str = "value") -> DataFrame:
+    """Add ``_msg``, the parsed ``fields`` of the message (names of text leaves, or a schema), and ``_obj``: is it a JSON object?
 
-def _with_labels(df: DataFrame, labels_text: str) -> DataFrame:
-    """Add ``_labels`` (12-string struct, null unless ``labels`` is an object) and ``_labels_ok``."""
-    out = df.withColumn("_lab", F.from_json(F.col(labels_text), text_fields(LABEL_NAMES), _JSON_OPTIONS))
-    lab = F.col("_lab")
-    ok = F.coalesce(F.col(labels_text).startswith("{") & lab.isNotNull() & lab[CORRUPT].isNull(), F.lit(False))
-    out = out.withColumn("_labels_ok", ok)
-    out = out.withColumn("_labels", F.when(F.col("_labels_ok"), F.struct(*[lab[n].alias(n) for n in LABEL_NAMES]))
-                         .cast(LABELS))
-    return out.drop("_lab")
+    The message is parsed once, as the content of an array: more text after a value is then an error, and a second value
+    a second element.
+    """
+    schema = fields if isinstance(fields, T.StructType) else text_fields(fields)
+    wrapped = F.concat(F.lit("["), F.col(value_col), F.lit("]"))
+    out = materialize(df.withColumn("_all", F.from_json(wrapped, T.ArrayType(schema), {"allowSingleQuotes": "false"})), ["_all"])
+    return out.select(*df.columns, F.get("_all", F.lit(0)).alias("_msg"),
+                      F.coalesce((F.size("_all") == 1) & F.get("_all", F.lit(0)).isNotNull(), F.lit(False)).alias("_obj"))
 
 
 def with_metric_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the decoded metric fields and a ``_reason`` (null for a good sample).
 
     Adds ``_labels``, ``_name``, ``_timestamp`` (UTC) and ``_value`` (bigint,
-    truncated toward zero).  Each message and its labels are parsed once.
+    truncated toward zero).  Each message is parsed once, labels and all.
     """
     value = F.col(value_col)
-    out = with_message(df, ["labels", "name", "timestamp", "value"], value_col)
-    out = out.select("*", F.col("_msg.labels").alias("_labels_text"), F.col("_msg.name").alias("_name"),
-                     F.col("_msg.timestamp").alias("_timestamp_text"), F.col("_msg.value").alias("_value_text"))
-    out = _with_labels(out.drop("_msg"), "_labels_text")
-    out = out.withColumn("_timestamp", utc_timestamp(F.col("_timestamp_text")))
-    out = out.withColumn("_value", truncated_long(F.col("_value_text")))
+    out = with_message(df, METRIC, value_col)
+    out = out.select("*", F.col("_msg.labels").alias("_labels"), F.col("_msg.name").alias("_name"),
+                     utc_timestamp(F.col("_msg.timestamp")).alias("_timestamp"), truncated_long(F.col("_msg.value")).alias("_value"))
     reason = (
         F.when(absent_message(value), F.lit("absent"))
         .when(~F.col("_obj"), F.lit("malformed"))
-        .when(~F.col("_labels_ok"), F.lit("no_labels"))
+        .when(F.col("_labels").isNull(), F.lit("no_labels"))
         .when(F.col("_timestamp").isNull(), F.lit("bad_timestamp"))
         .when(F.col("_value").isNull(), F.lit("bad_value"))
     )
@@ -137,13 +111,11 @@ def decode_raw_metrics(df: DataFrame) -> DataFrame:
     Keeps records whose value is a JSON object; ``labels`` is null when it is
     missing or not an object.
     """
-    out = with_message(df, ["labels", "name", "timestamp", "value"]).filter(F.col("_obj"))
-    out = out.withColumn("_labels_text", F.col("_msg.labels"))
-    out = _with_labels(out, "_labels_text")
+    out = with_message(df, METRIC).filter(F.col("_obj"))
     passthrough = [c for c in df.columns if c != "value"]
     return out.select(
         *passthrough,
-        F.col("_labels").alias("labels"),
+        F.col("_msg.labels").alias("labels"),
         F.col("_msg.name").alias("name"),
         F.col("_msg.timestamp").alias("timestamp"),
         F.col("_msg.value").alias("value"),
@@ -252,7 +224,7 @@ def parse_user_docs(docs: DataFrame) -> DataFrame:
 
     ``age`` is a JSON integer or integer text in 32-bit range, else null.
     """
-    src = F.from_json(F.col("source"), text_fields(["age", "city", "tier"], corrupt=False))
+    src = F.from_json(F.col("source"), text_fields(["age", "city", "tier"]))
     return docs.select(
         "doc_id",
         integer_or_null(src["age"], "int").alias("age"),

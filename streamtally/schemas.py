@@ -68,12 +68,6 @@ PINGS = T.StructType([
     T.StructField("ts_ms", T.LongType()),
 ])
 
-CORRUPT = "_corrupt"
-
-
-def text_fields(names, corrupt=True):
-    """A struct of text leaves with an optional corrupt-record column."""
-    fields = [T.StructField(n, T.StringType()) for n in names]
-    if corrupt:
-        fields.append(T.StructField(CORRUPT, T.StringType()))
-    return T.StructType(fields)
+def text_fields(names):
+    """A struct of text leaves."""
+    return T.StructType([T.StructField(n, T.StringType()) for n in names])

@@ -6,7 +6,6 @@ All rows below are made up for the tests.
 import time
 from datetime import datetime, timezone
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from streamtally.operators import decode as dec
 from streamtally.operators import traffic as tr
 from streamtally.operators import visits as vi
 from streamtally.operators import words as wd
-from streamtally.operators.enrich import age_from_source, enrich, enrich_by_lookup, enrich_with_age
+from streamtally.operators.enrich import document_age, enrich, enrich_by_lookup, enrich_with_age, look_up
 from streamtally.operators.records import dedupe_resent_payloads, offset_gaps
 from streamtally.sinks import store as kv
 
@@ -217,10 +216,33 @@ def test_lookup_enrichment_equals_join_and_survives_failures(spark):
     assert len(out) == 3 and all(r.age is None for r in out) and time.monotonic() - started < 50
 
 
-def test_age_of_odd_documents_is_null():
+def test_ids_that_fail_or_hang_leave_the_others_alone():
+    """A made-up service: "late" answers a repeat only, "stuck" never does, and "broken" fails."""
+    import time
+    asked = []
+
+    def fetch(keys):
+        asked.append(list(keys))
+        if "broken" in keys:
+            raise ConnectionError("made-up failure for the test")
+        if "stuck" in keys or "late" in keys and sum("late" in ks for ks in asked) == 1:
+            time.sleep(5)
+        return {k: f"doc {k}" for k in keys if k != "missing"}
+
+    others = [f"u{i}" for i in range(300)]
+    started = time.monotonic()
+    assert look_up(fetch, ["late", *others], 0.2) == {k: f"doc {k}" for k in ["late", *others]} and len(asked) == 2
+    asked.clear()
+    found = look_up(fetch, [*others[:100], "stuck", "broken", "missing", *others[100:], "late"], 0.2)
+    assert found == {k: f"doc {k}" for k in [*others, "late"]} and time.monotonic() - started < 4
+    assert look_up(fetch, []) == {}
+
+
+def test_age_of_odd_documents_is_null(spark):
     """Made-up documents."""
     texts = ['{"age":"--5"}', '{"age":"-5"}', '{"age":true}', '{"age":"4O"}', '{"age":9999999999}', "[1]", "{bad", None]
-    assert [None if pd.isna(a) else int(a) for a in age_from_source(pd.Series(texts))] == [None, -5, None, None, None, None, None, None]
+    docs = spark.createDataFrame([(t,) for t in texts], "source string").coalesce(1)
+    assert [r.age for r in docs.select(document_age(F.col("source"))).collect()] == [None, -5, None, None, None, None, None, None]
 
 
 def test_store_upsert_is_idempotent(spark, scratch):
@@ -278,3 +300,18 @@ def test_short_iso_times_and_far_times(spark):
 def test_trailing_carriage_return_is_a_token(spark):
     from streamtally.functions.text import split_tokens
     assert spark.createDataFrame([("a \r",)], "line string").select(split_tokens(F.col("line"), " ")).first()[0] == ["a", "\r"]
+
+
+def test_labels_given_as_text_are_not_an_object(spark):
+    """Made-up messages: labels must be an object, not a text that holds one."""
+    from streamtally.operators.decode import decode_raw_metrics, decode_traffic, quarantine_metrics
+    from streamtally.schemas import ENVELOPE
+
+    rest = '"name":"n","timestamp":"2026-03-02 00:00:00","value":1}'
+    messages = ['{"labels":{"isp":"w"},' + rest, '{"labels":"{\\"isp\\":\\"w\\"}",' + rest, '{"labels":["isp"],' + rest, '{"labels":{"isp":5},' + rest,
+                '{"labels":{},' + rest + ' {}', '{"labels":{},' + rest + ' x', '[' + '{"labels":{},' + rest + ']']
+    log = spark.createDataFrame([(0, i, None, m) for i, m in enumerate(messages)], ENVELOPE)
+    assert [(r.offset, r.labels.isp) for r in decode_traffic(log).collect()] == [(0, "w"), (3, "5")]
+    assert {r.offset: r.reason for r in quarantine_metrics(log).collect()} == {1: "no_labels", 2: "no_labels", 4: "malformed", 5: "malformed", 6: "malformed"}
+    assert {r.offset: r.labels and r.labels.isp for r in decode_raw_metrics(log).collect()} == {0: "w", 1: None, 2: None, 3: "5"}
+    assert {r.name for r in decode_raw_metrics(log).collect()} == {"n"}
