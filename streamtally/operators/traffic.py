@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import null_text, store_key, tuple_line
+from streamtally.functions.times import duration_ms
 from streamtally.operators.decode import decode_traffic
 from streamtally.operators.records import dedupe_records
 from streamtally.operators.windows import window_aggregate
@@ -37,26 +38,24 @@ def traffic_by_isp_business(samples: DataFrame, size: str = "10 seconds",
 
 
 def traffic_by_business(samples: DataFrame, size: str = "10 seconds") -> DataFrame:
-    """Sum per window and business only; ``isp`` is that of the window's first record.
+    """Sum per window and business only; ``isp`` is that of the window's first record."""
+    return add_up_parts(traffic_parts(samples, size), by_business=True).select("window_start", "window_end", "isp", "business", "value")
 
-    "First" is the least ``(arrival_ts, partition, offset)``, which is
-    repeatable after any shuffle, unlike ``first()``.
+
+def order_in_window(size: str) -> Column:
+    """The place of a record in its window by ``(arrival_ts, partition, offset)``, as one number.
+
+    It is repeatable after any shuffle, unlike ``first()``, and its minimum is found without sorting, unlike a struct's.
     """
-    flat = samples.select("arrival_ts", "partition", "offset",
-                          F.col("labels.isp").alias("isp"), F.col("labels.business").alias("business"),
-                          "value")
-    first_isp = F.min(F.struct("arrival_ts", "partition", "offset", "isp"))["isp"]
-    out = window_aggregate(flat, ["business"], "arrival_ts", size,
-                           [first_isp.alias("isp"), F.sum("value").alias("value")])
-    return out.select("window_start", "window_end", "isp", "business", "value")
+    since = F.pmod(F.unix_micros("arrival_ts"), F.lit(1000 * duration_ms(size))).cast("decimal(13,0)")
+    return (since * F.lit(10**6).cast("decimal(7,0)") + F.col("partition")).cast("decimal(19,0)") * F.lit(10**18).cast("decimal(19,0)") + F.col("offset")
 
 
 def traffic_parts(samples: DataFrame, size: str = "10 seconds") -> DataFrame:
-    """Sums of some samples per window, ISP and business, with their ``first`` record; :func:`add_up_parts` joins them."""
-    flat = samples.select("arrival_ts", "partition", "offset", F.col("labels.isp").alias("isp"),
+    """Sums of some samples per window, ISP and business, and the place of the ``first``; :func:`add_up_parts` joins them."""
+    flat = samples.select("arrival_ts", order_in_window(size).alias("first"), F.col("labels.isp").alias("isp"),
                           F.col("labels.business").alias("business"), "value")
-    return window_aggregate(flat, ["isp", "business"], "arrival_ts", size,
-                            [F.sum("value").alias("value"), F.min(F.struct("arrival_ts", "partition", "offset")).alias("first")])
+    return window_aggregate(flat, ["isp", "business"], "arrival_ts", size, [F.sum("value").alias("value"), F.min("first").alias("first")])
 
 
 def add_up_parts(parts: DataFrame, by_business: bool = False) -> DataFrame:

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.coerce import millis_timestamp
 from streamtally.functions.text import tuple_line
 from streamtally.operators import decode as dec
-from streamtally.operators.enrich import credit_purchases, enrich_as_of, enrich_with_age
-from streamtally.operators.records import dedupe_records
+from streamtally.operators.enrich import credit_purchases, enrich, enrich_as_of
 from streamtally.operators.traffic import add_up_parts, to_kv_records, traffic_parts
 from streamtally.operators.visits import mark_late_events, visits_per_user
 from streamtally.operators.windows import window_aggregate
@@ -158,26 +157,45 @@ def windowed_count_job(spark: SparkSession, stream: DataFrame, lines: WindowLine
     return query
 
 
+def copy_topic(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True, timeout_s: float | None = None):
+    """Topic → table of its records in ``out``, each one once however often it was sent to the topic's log."""
+    spark, seen = stream.sparkSession, f"{checkpoint.rstrip('/')}/seen"
+
+    def on_batch(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        write_batch(unseen_records(batch, seen, epoch), out, epoch)
+        batch.unpersist()
+        merge_seen(spark, seen, epoch)
+
+    query = start(stream, checkpoint, on_batch, "append", available_now, processing_time="5 seconds")
+    if available_now:
+        run_until_done(query, timeout_s)
+    return query
+
+
 def enrichment_job(spark: SparkSession, topic: str, docs: DataFrame, out: str, checkpoint: str,
                    topic_options: dict | None = None, available_now: bool = True, timeout_s: float | None = None):
     """User event topic → valid events → left join with the user documents → rows and text lines.
 
-    A stream-static join: the dimension is read once per batch plan; events
-    without a document get a null age.  Rows go to ``out/rows`` (Parquet)
-    and ``out/lines`` (tuple text), one folder per batch.
+    The documents are read and parsed once, when the job starts; events without a document get a null age.  Rows go to
+    ``out/rows`` (Parquet) and ``out/lines`` (tuple text), one folder per batch.
     """
-    stream = read_topic(spark, topic, topic_options)
-    events = dec.filter_valid_events(dec.extract_user_events(dedupe_records(stream)))
-    enriched = enrich_with_age(events.drop("arrival_ts"), docs)
+    seen = f"{checkpoint.rstrip('/')}/seen"
+    ages = dec.parse_user_docs(docs).select("doc_id", "age").persist()
 
-    def on_batch(df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out}/rows/batch={epoch}")
-        rows = spark.read.parquet(f"{out}/rows/batch={epoch}")
-        write_text(rows, f"{out}/lines", batch_id=epoch)
+    def on_batch(batch: DataFrame, epoch: int) -> None:
+        events = dec.filter_valid_events(dec.extract_user_events(batch)).persist()
+        try:
+            write_batch(enrich(unseen_records(events, seen, epoch).drop("arrival_ts"), ages, "userID", "doc_id", ["age"]), f"{out}/rows", epoch)
+        finally:
+            events.unpersist()
+        write_text(spark.read.parquet(f"{out}/rows/{BATCH}={epoch}"), f"{out}/lines", batch_id=epoch)
+        merge_seen(spark, seen, epoch)
 
-    query = start(enriched, checkpoint, on_batch, "append", available_now, processing_time="5 seconds")
+    query = start(read_topic(spark, topic, topic_options), checkpoint, on_batch, "append", available_now, processing_time="5 seconds")
     if available_now:
         run_until_done(query, timeout_s)
+        ages.unpersist()
     return query
 
 

@@ -24,6 +24,7 @@ from streamtally.plans.landing import land_metrics, landed
 from streamtally.plans.tables import log, path_of, table
 from streamtally.session import work_dir
 from streamtally.sinks import store as kv
+from streamtally.sinks.batches import BATCH, read_batches
 from streamtally.sinks.text import read_text, write_text
 from streamtally.sources import topic as src
 
@@ -97,13 +98,9 @@ def read_from_offsets(spark: SparkSession, data_dir: str, skip: int = 1000) -> D
 
 def read_metric_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole metric topic from earliest into the envelope, once per record."""
-    out, checkpoint = work_dir(spark, "topic-copy"), work_dir(spark, "topic-copy-ckpt")
-    stream = rec.dedupe_records(
-        src.read_topic(spark, path_of(data_dir, "metric_log")))
-    query = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start(out))
-    query.awaitTermination()
-    return spark.read.schema(stream.schema).parquet(out)
+    out = work_dir(spark, "topic-copy")
+    jobs.copy_topic(src.read_topic(spark, path_of(data_dir, "metric_log")), out, work_dir(spark, "topic-copy-ckpt"))
+    return read_batches(spark, out).drop(BATCH)
 
 
 # -- traffic sums -------------------------------------------------------------
