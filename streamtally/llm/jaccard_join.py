@@ -38,7 +38,7 @@ KEY_BITS = np.uint64((1 << 48) - 1)  # keys that meet by chance cost time only,
 COMMON = 32  # documents from which on a block is common
 CHUNK = 2000  # sets of a family in one chunk, and their shingles
 CHUNK_SHINGLES = 2_000_000
-BROADCAST_KEYS = 300_000  # about 100 bytes each in every executor
+FILTER = 1 << 27  # bits of the filter for repeated keys: 16 MB in the driver and each Python process
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -235,7 +235,9 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     texts = docs.select(F.col(doc_id).alias("row"), F.col(text).alias("text"))
     points = materialize(texts.mapInArrow(_points(size, limit), f"row {dict(docs.dtypes)[doc_id]}, set long, n_shingles long, spare int, keys array<long>"))
-    family = materialize(components(_near(points)))
+    edges = _near(points)
+    points = materialize(points.drop("keys", "spare"))  # Spark can now delete the keys, the largest part by far
+    family = materialize(components(edges))
 
     sizes = points.where("set is not null").groupBy("set").agg(F.max("n_shingles").alias("n"))
     family = materialize(components(materialize(_links(texts, family, sizes, size, limit, verify=False))))
@@ -247,20 +249,48 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.col("row").alias(doc_id), "n_shingles", F.coalesce("component_id", "row").alias("component_id"))
 
 
+def _repeated_keys(points: DataFrame) -> np.ndarray:
+    """A bit for each key modulo ``FILTER``: does it, or another key with the same bit, occur more than once?"""
+    repeated = points.select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 1")
+    bit = F.col("key").bitwiseAND(F.lit(FILTER - 1))
+    blocks = repeated.groupBy(F.shiftright(bit, 15).alias("block")).agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit(32767))).alias("bits"))
+    found = np.zeros((FILTER >> 15, 4096), np.uint8)
+    for block, bits in blocks.toLocalIterator():
+        found[block] = np.frombuffer(bits, np.uint8)
+    return found.ravel()
+
+
+def _with_bit(bits: np.ndarray):
+    """A row (key, set, spare) for each key whose bit is set."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0)
+            flat = keys.flatten().to_numpy(zero_copy_only=False)
+            bit = flat & (FILTER - 1)
+            at = np.flatnonzero(bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+            owner = np.repeat(np.arange(batch.num_rows), keys.value_lengths().to_numpy(zero_copy_only=False))[at]
+            yield pa.RecordBatch.from_arrays([pa.array(flat[at]), *(batch.column(i).take(pa.array(owner)) for i in (1, 2))], ["key", "set", "spare"])
+    return run
+
+
 def _near(points: DataFrame) -> DataFrame:
     """Edges (a, b) that join all sets that may be linked.
 
+    Most keys occur once and join nothing, so the keys are counted first, and only those that may be repeated are
+    shuffled with their sets.  With more than about a hundred million repeated keys the filter lets most others
+    pass too, which costs time but changes nothing.
+
     Blocks that many sets share (empty ones, or those with a line that is everywhere) join what has nothing in common.
     A set leaves them out if it has no more than ``spare`` of them.  Linked sets agree on more blocks than that, and a block
     has as many sharers for one as for the other, so they still agree on a block that is kept.
     """
-    keys = points.select(F.explode("keys").alias("key"), "set", "spare")
+    keys = materialize(points.where("set is not null").select("keys", "set", "spare").mapInArrow(_with_bit(_repeated_keys(points)), "key long, set long, spare int"))
     shared = keys.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.count("*").alias("n")).where("low < high")
-    shared = small_side(materialize(shared.select("key", "low", (F.col("n") >= COMMON).alias("common"))), BROADCAST_KEYS)
+    shared = shared.select("key", "low", (F.col("n") >= COMMON).alias("common"))
     joined = materialize(keys.join(shared, "key").groupBy("set", "spare", "low", "common").agg(F.count_distinct("key").alias("n")))
     many = joined.where("common").groupBy("set").agg(F.sum("n").alias("n"), F.max("spare").alias("spare")).where("n > spare").select("set", F.lit(True).alias("many"))
     kept = joined.join(small_side(materialize(many)), "set", "left").where("not common or many")
-    return kept.where("set <> low").select(F.col("set").alias("a"), F.col("low").alias("b"))
+    return materialize(kept.where("set <> low").select(F.col("set").alias("a"), F.col("low").alias("b")))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
