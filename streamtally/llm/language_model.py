@@ -236,7 +236,8 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", r
     """Average the copies that the partitions train, ``rounds`` times over."""
     network = Network.start(vocabulary.start)
     for _ in range(rounds):
-        copies = docs.select(text).mapInArrow(_train(vocabulary, network), "name string, weights binary, seen long")
+        # Written first, so that all partitions train at the same time.
+        copies = materialize(docs.select(text).mapInArrow(_train(vocabulary, network), "name string, weights binary, seen long"))
         total, seen = {k: np.zeros(v.size) for k, v in network.w.items()}, dict.fromkeys(network.w, 0)
         for r in copies.toLocalIterator():  # one copy of about 2 MB at a time
             total[r["name"]] += np.frombuffer(r["weights"], np.float32) * float(r["seen"])
