@@ -3,24 +3,27 @@
 A passage is a run of ``window`` words of a benchmark item (the whole item if it has fewer).  Documents and
 items are fingerprinted by winnowing: of the hashes of ``GRAM`` words that start in a sliding window, the
 smallest is kept.  Texts that share ``window`` words then share a fingerprint at the same place in those
-words, whatever surrounds them.  Fingerprints are joined, and each hit is extended: the words of document
-and item are laid over each other and every shared passage is marked.  Items shorter than ``window`` words
-are fingerprinted whole.
+words, whatever surrounds them.  Fingerprints are joined, and each hit is extended: every run of ``window``
+words around it is looked up among the passages, and runs that are found are merged.  Items shorter than
+``window`` words are fingerprinted whole.
 
 Everything runs as DataFrame expressions.  Fingerprints of the benchmark are broadcast if they are few, and
-documents never shuffle but for those with a hit.
+documents never shuffle but for those with a hit.  A text takes memory in proportion to its length, even if it
+repeats one word throughout.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm.common import ascii_lower, materialize, sliding, small_side, table
+from streamtally.llm.common import ascii_lower, let, materialize, sliding, small_side, table
 
 WINDOW = 13
 GRAM = 6
-PLACE = (1 << 24) - 1  # low bits of a fingerprint: where it starts
+PLACE = (1 << 30) - 1  # low bits of a fingerprint: where it starts; a string holds fewer words than this
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 CASED_SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -35,19 +38,44 @@ def count_words(text: Column) -> Column:
     return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), CASED_SEPARATORS), "")).cast("long")
 
 
+def _runs(tokens: Column, size: int) -> Column:
+    """A hash for every ``size`` neighbouring words."""
+    return sliding(F.transform(tokens, lambda w: F.xxhash64(w)), size, lambda a, b: F.xxhash64(a, b))
+
+
 def _grams(tokens: Column, size: int) -> Column:
     """Hashes of ``size`` words in the high bits, their places (from 0) in the low bits."""
-    hashes = sliding(F.transform(tokens, lambda w: F.xxhash64(w)), size, lambda a, b: F.xxhash64(a, b))
-    return F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(~PLACE)).bitwiseOR(i.cast("long")))
+    return F.transform(_runs(tokens, size), lambda h, i: h.bitwiseAND(F.lit(~PLACE)).bitwiseOR(i.cast("long")))
 
 
-def _fingerprints(df: DataFrame, keep: list[str], tokens: str, window: int, lengths: list[int]) -> DataFrame:
-    """Rows of (keep, mark, place): winnowed fingerprints, and those of all runs of each of ``lengths`` words."""
+def _fingerprints(tokens: Column, window: int, lengths: list[int]) -> Column:
+    """Winnowed fingerprints, and those of all runs of each of ``lengths`` words."""
     gram = min(GRAM, window)
-    prints = [F.array_distinct(sliding(_grams(F.col(tokens), gram), window - gram + 1, lambda a, b: F.least(a, b)))]
-    prints += [_grams(F.col(tokens), n) for n in lengths]
-    df = df.select(*keep, F.explode(F.concat(*prints)).alias("_m"))
-    return df.select(*keep, F.col("_m").bitwiseAND(F.lit(~PLACE)).alias("mark"), F.col("_m").bitwiseAND(F.lit(PLACE)).alias("place"))
+    winnowed = F.array_distinct(sliding(_grams(tokens, gram), window - gram + 1, lambda a, b: F.least(a, b)))
+    return F.concat(winnowed, *[_grams(tokens, n) for n in lengths])
+
+
+def _mark(fingerprint: str) -> Column:
+    return F.col(fingerprint).bitwiseAND(F.lit(~PLACE)).alias("mark")
+
+
+def _extended(tokens: Column, places: Column, window: int, lengths: list[int]) -> Column:
+    """(start, end, passage) of each run of words that a fingerprint at one of ``places`` can stand for."""
+    def runs(size: int, starts: Column) -> Column:
+        return let(_runs(tokens, size), lambda found: F.transform(starts, lambda at: F.struct(
+            at.alias("start"), (at + size).alias("end"), F.get(found, at).alias("passage"))))
+
+    slack = window - min(GRAM, window)
+    around = F.array_distinct(F.flatten(F.transform(places, lambda at: F.sequence(F.greatest(at - slack, F.lit(0)), at))))
+    return F.filter(F.concat(runs(window, around), *[runs(n, places) for n in lengths]), lambda r: r["passage"].isNotNull())
+
+
+def _covered(runs: Column) -> Column:
+    """The number of words in the union of sorted (start, end)."""
+    begin = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n"))
+    return F.aggregate(runs, begin, lambda a, r: F.struct(
+        F.greatest(a["end"], r["end"]).alias("end"),
+        (a["n"] + F.greatest(r["end"] - F.greatest(a["end"], r["start"]), F.lit(0))).alias("n")), lambda a: a["n"])
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
@@ -55,44 +83,34 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, text: str = "text", item_i
     """Per distinct text of ``docs`` that holds a passage: ``text_key`` (its MD5), ``n_hit`` words, ``items``.
 
     ``items`` lists the distinct ids, sorted as strings, of the items with a passage in the text.  Null and
-    word-less texts and items hit nothing; repeated items count once.
+    word-less texts and items hit nothing; repeated items count once.  Passages are told apart by 64-bit hashes.
     """
     items = items.select(F.col(item_id).cast("string").alias("item"), words(F.col(item_text)).alias("item_words"))
-    items = materialize(items.where(F.size("item_words") > 0).distinct().withColumn("ref", F.xxhash64("item", "item_words")))
-    lengths = sorted(r[0] for r in items.where(F.size("item_words") < window).select(F.size("item_words")).distinct().collect())
-    prints = _fingerprints(items.where(F.size("item_words") >= window), ["ref"], "item_words", window, [])
-    for n in lengths:
-        prints = prints.unionByName(_whole(items.where(F.size("item_words") == n), n))
-    prints = small_side(materialize(prints.withColumnRenamed("place", "item_place")))
+    items = materialize(items.where(F.size("item_words") > 0).distinct())
+    short = F.size("item_words") < window
+    lengths = sorted(r[0] for r in items.where(short).select(F.size("item_words")).distinct().collect())
+    by_length = [(items.where(~short), window)] + [(items.where(F.size("item_words") == n), n) for n in lengths]
+    passages = small_side(materialize(reduce(DataFrame.unionByName, [
+        rows.select("item", F.explode(_runs(F.col("item_words"), n)).alias("passage")) for rows, n in by_length]).distinct()))
+    prints = [items.where(~short).select(F.explode(_fingerprints(F.col("item_words"), window, [])).alias("print"))]
+    prints += [rows.select(F.explode(_grams(F.col("item_words"), n)).alias("print")) for rows, n in by_length[1:]]
+    prints = small_side(materialize(reduce(DataFrame.unionByName, prints).select(_mark("print")).distinct()))
+
     texts = docs.where(F.col(text).isNotNull()).select(F.md5(text).alias("text_key"), F.col(text).alias("body"))
-    marks = _fingerprints(texts.withColumn("doc_words", words(F.col("body"))), ["text_key"], "doc_words", window, lengths)
-    found = materialize(marks.join(prints, "mark").select("text_key", "ref", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
+    marks = texts.select("text_key", F.explode(_fingerprints(words(F.col("body")), window, lengths)).alias("print"))
+    marks = marks.select("text_key", _mark("print"), F.col("print").bitwiseAND(F.lit(PLACE)).cast("int").alias("place"))
+    found = materialize(marks.join(prints, "mark", "left_semi").groupBy("text_key").agg(F.collect_set("place").alias("places")))
 
-    keys = small_side(materialize(found.select("text_key").distinct()))
+    keys = small_side(found.select("text_key"))
     bodies = texts.join(keys, "text_key", "left_semi").dropDuplicates(["text_key"]).select("text_key", words(F.col("body")).alias("doc_words"))
-    laid = found.join(bodies, "text_key").join(small_side(items), "ref")
-    size = F.least(F.lit(window), F.size("item_words"))
-    shift = F.col("shift").cast("int")
-    starts = F.filter(
-        F.sequence(F.lit(0), F.size("item_words") - size),
-        lambda i: F.when((shift + i >= 0) & (shift + i + size <= F.size("doc_words")),
-                         F.slice("doc_words", F.greatest(shift + i, F.lit(0)) + 1, size) == F.slice("item_words", i + 1, size))
-        .otherwise(False))
-    passages = laid.select("text_key", "item", shift.alias("shift"), size.alias("size"), starts.alias("starts")).where(F.size("starts") > 0)
-    covered = F.array_distinct(F.flatten(F.transform("starts", lambda i: F.sequence(F.col("shift") + i, F.col("shift") + i + F.col("size") - 1))))
-    passages = materialize(passages.select("text_key", "item", covered.alias("covered")))
-    n_hit = passages.select("text_key", F.explode("covered").alias("word")).distinct().groupBy("text_key").agg(F.count("*").alias("n_hit"))
-    named = passages.select("text_key", "item").distinct().groupBy("text_key").agg(
-        F.count("*").alias("n_items"), F.array_sort(F.collect_list("item")).alias("items"))
+    runs = bodies.join(found, "text_key").select("text_key", F.explode(_extended(F.col("doc_words"), F.col("places"), window, lengths)).alias("run"))
+    runs = materialize(runs.select("text_key", "run.*").join(passages.select("passage"), "passage", "left_semi"))
+    n_hit = runs.groupBy("text_key").agg(_covered(F.array_sort(F.collect_set(F.struct("start", "end")))).alias("n_hit"))
+    named = runs.select("text_key", "passage").distinct().join(passages, "passage").select("text_key", "item").distinct()
+    named = named.groupBy("text_key").agg(F.count("*").alias("n_items"), F.array_sort(F.collect_list("item")).alias("items"))
     return n_hit.join(named, "text_key")
 
 
-def _whole(items: DataFrame, n: int) -> DataFrame:
-    """One fingerprint for each item of ``n`` words."""
-    return items.select("ref", F.get(_grams(F.col("item_words"), n), F.lit(0)).bitwiseAND(F.lit(~PLACE)).alias("mark"),
-                        F.lit(0).cast("long").alias("place"))
-
-
 def flag_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", window: int = WINDOW, share: int = 20) -> DataFrame:
     """Add to every row ``n_words``, ``n_hit``, ``n_items``, ``items`` and ``contaminated``.
 
