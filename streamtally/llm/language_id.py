@@ -11,7 +11,6 @@ so there are at most 2**18 trigrams, whatever the corpus.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +23,7 @@ from streamtally.llm.common import split_part, table
 GRAMS = 1 << 18
 HASHES = 3
 PIECE = 1 << 21  # bytes of text worked on at once
-LETTER = re.compile(r"[^\W\d_]")
+WORD = 64  # languages in one bit mask
 UNKNOWN = "und"
 # Letters a to z are 1 to 26 in either case, bytes of other letters 27 to 63, all else is a space.
 SYMBOLS = np.array([(b | 32) - 96 if chr(b).isalpha() and b < 128 else 27 + b % 37 if b >= 128 else 0 for b in range(256)], np.int32)
@@ -49,28 +48,41 @@ def _pieces(text: str | None) -> Iterator[np.ndarray]:
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
+
+    def hand_over() -> Iterator[pa.RecordBatch]:
+        for lang, own in totals.items():
+            grams = np.flatnonzero(own[1:]) + 1
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams, pa.int32()), pa.array(own[grams])],
+                                             ["lang", "gram", "n"])
+        totals.clear()
+
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            own = totals.setdefault(lang, np.zeros(GRAMS, np.int64))
+            if lang not in totals:
+                if len(totals) == WORD:  # the counts of one language take 2 MB
+                    yield from hand_over()
+                totals[lang] = np.zeros(GRAMS, np.int64)
             for piece in _pieces(text.as_py()):
-                np.add.at(own, _trigrams(piece), 1)
-    for lang, own in totals.items():
-        grams = np.flatnonzero(own[1:]) + 1
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams, pa.int32()), pa.array(own[grams])],
-                                         ["lang", "gram", "n"])
+                np.add.at(totals[lang], _trigrams(piece), 1)
+    yield from hand_over()
 
 
 class Filters:
-    """Bit-sliced Bloom filters of up to 64 languages, commonest language first."""
+    """Bit-sliced Bloom filters, commonest language first; each row of ``slices`` serves 64 languages."""
 
-    def __init__(self, langs: list[str], grams: np.ndarray, masks: np.ndarray):
+    def __init__(self, langs: list[str], grams: np.ndarray, words: np.ndarray, masks: np.ndarray):
+        """Language ``64 * words[i] + bit`` contains ``grams[i]`` if ``masks[i]`` has that bit."""
         self.langs = langs
         self.size = 1 << max(10, int(8 * len(grams)).bit_length())
-        self.slices = np.zeros(self.size, np.uint64)
+        self.slices = np.zeros((-(-len(langs) // WORD), self.size), np.uint64)
         for places in self._places(grams):
-            np.bitwise_or.at(self.slices, places, masks)
+            np.bitwise_or.at(self.slices, (words, places), masks)
         # Share of absent trigrams that each filter reports.
-        self.chance = np.array([(((self.slices >> np.uint64(i)) & np.uint64(1)).mean()) ** HASHES for i in range(len(langs))])
+        self.chance = np.array([self.has(self.slices, i).mean() ** HASHES for i in range(len(langs))])
+
+    @staticmethod
+    def has(masks: np.ndarray, lang: int) -> np.ndarray:
+        return (masks[lang // WORD] >> np.uint64(lang % WORD)) & np.uint64(1)
 
     def _places(self, grams: np.ndarray) -> Iterator[np.ndarray]:
         x = grams.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -78,11 +90,11 @@ class Filters:
             yield ((x >> np.uint64(8 + 14 * i)) ^ (x >> np.uint64(40))) & np.uint64(self.size - 1)
 
     def languages(self, grams: np.ndarray) -> np.ndarray:
-        """For each trigram the mask of all languages that contain it."""
+        """For each trigram the masks of all languages that contain it."""
         first, *rest = self._places(grams)
-        out = self.slices[first]
+        out = self.slices[:, first]
         for places in rest:
-            out = out & self.slices[places]
+            out = out & self.slices[:, places]
         return out
 
 
@@ -90,23 +102,22 @@ def learn_filters(docs: DataFrame, text: str = "text", lang: str = "lang", typic
     """Filters from all rows with a language.
 
     A language contains a trigram if it uses it at least ``typical`` times as often as the language that uses it
-    most.  More than 64 languages are an error.
+    most.
     """
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
     counts = known.mapInArrow(_counts, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).cache()
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang").limit(65).collect()
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang").collect()  # one row a language
     langs = [r["lang"] for r in totals]
-    if len(langs) > 64:
-        raise ValueError("more than 64 languages")
     if not langs:
         counts.unpersist()
-        return Filters([], np.zeros(0, np.int64), np.zeros(0, np.uint64))
+        return Filters([], np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
     order = docs.sparkSession.createDataFrame([(r["lang"], i, float(r["total"])) for i, r in enumerate(totals)], "lang string, bit int, total double")
     rated = counts.join(F.broadcast(order), "lang").withColumn("rate", F.col("n") / F.col("total"))
     rated = rated.withColumn("top", F.max("rate").over(Window.partitionBy("gram"))).where((F.col("rate") >= typical * F.col("top")) & (F.col("n") > 1))
-    rows = rated.groupBy("gram").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("mask")).toPandas()  # at most GRAMS rows
+    # At most GRAMS rows for every 64 languages.
+    rows = rated.groupBy("gram", F.expr(f"bit div {WORD}").alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, bit % {WORD}))").alias("mask")).toPandas()
     counts.unpersist()
-    return Filters(langs, rows["gram"].to_numpy(np.int64), rows["mask"].to_numpy(np.int64).view(np.uint64))
+    return Filters(langs, rows["gram"].to_numpy(np.int64), rows["word"].to_numpy(np.int64), rows["mask"].to_numpy(np.int64).view(np.uint64))
 
 
 def _predict(filters: Filters):
@@ -117,16 +128,16 @@ def _predict(filters: Filters):
             langs, scores = [], []
             for text in batch.column(batch.schema.get_field_index("_text")):
                 text = text.as_py()
-                if not n_langs or not text or not LETTER.search(text):
+                if not n_langs or not text or not any(map(str.isalpha, text)):
                     langs.append(UNKNOWN)
                     scores.append(0.0)
                     continue
                 found, n = np.zeros(n_langs), 0
                 for piece in _pieces(text):
                     grams = _trigrams(piece)
-                    own = masks[grams[grams > 0]]
-                    n += len(own)
-                    found += [np.count_nonzero(own & np.uint64(1 << i)) for i in range(n_langs)]
+                    own = masks[:, grams[grams > 0]]
+                    n += own.shape[1]
+                    found += [np.count_nonzero(own[i // WORD] & np.uint64(1 << i % WORD)) for i in range(n_langs)]
                 found = np.maximum(found - filters.chance * n, 0) / (1 - filters.chance)
                 best = int(found.argmax())
                 langs.append(filters.langs[best])
