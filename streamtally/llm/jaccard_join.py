@@ -33,9 +33,10 @@ LOWER = bytes.maketrans(UPPER.encode(), UPPER.lower().encode())
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 CLASS = 1.5  # sizes of one class differ by less than this factor
 COORDINATES = 256
+MERGED = 4  # coordinates added up to one for a first, quicker look
 LEAF = 32
 KEY_BITS = np.uint64((1 << 48) - 1)  # keys that meet by chance cost time only, and short ones shuffle faster
-COMMON = 32  # documents from which on a block is common
+SPARE = 5  # for this many blocks that can differ there is one to spare
 CHUNK = 2000  # sets of a family in one chunk, and their shingles
 CHUNK_SHINGLES = 2_000_000
 FILTER = 1 << 27  # bits of the filter for repeated keys: 16 MB in the driver and each Python process
@@ -73,7 +74,7 @@ def _classes(n: int, limit: float) -> Iterator[tuple[int, int, int]]:
         high = max(low + 1, int(low * CLASS))  # first size of the next class
         if n < high:
             differ = int(2 * (high - 1) * (1 - limit) / (1 + limit) + 1e-9)
-            spare = 1 + differ // 16 if differ else 0
+            spare = 1 + differ // SPARE if differ else 0
             yield low, differ + 1 + spare, spare
         low = high
 
@@ -138,6 +139,8 @@ def tree_links(points: np.ndarray, left: np.ndarray, right: np.ndarray, limit: f
     least = np.array([sizes[x[0]] for x in leaves])
     most = np.array([sizes[x[-1]] for x in leaves])
     root = np.arange(len(points))
+    rough = points.reshape(len(points), -1, MERGED).sum(axis=2).astype(np.float32)
+    ones = np.ones(rough.shape[1], np.float32)
 
     def find(i: int) -> int:
         while root[i] != i:
@@ -155,6 +158,8 @@ def tree_links(points: np.ndarray, left: np.ndarray, right: np.ndarray, limit: f
         if not len(near):
             continue
         members = np.concatenate([leaves[leaf] for leaf in near])
+        # Fewer coordinates give a larger bound, which already rules out most pairs.
+        members = members[np.minimum(rough[members], rough[q]) @ ones >= (share * (n + sizes[members])) * (1 - 1e-6) - 1e-9]
         bound = np.minimum(points[members], points[q]).sum(axis=1)
         for p in members[(bound >= share * (n + sizes[members]) - 1e-9) & (members != q)]:
             if find(p) == find(q):
@@ -281,16 +286,14 @@ def _near(points: DataFrame) -> DataFrame:
     pass too, which costs time but changes nothing.
 
     Blocks that many sets share (empty ones, or those with a line that is everywhere) join what has nothing in common.
-    A set leaves them out if it has no more than ``spare`` of them.  Linked sets agree on more blocks than that, and a block
-    has as many sharers for one as for the other, so they still agree on a block that is kept.
+    So a set leaves out the ``spare`` blocks that most sets share.  Linked sets agree on more blocks than that, and a block
+    has as many sharers for one as for the other, so they still agree on the least common of these blocks.
     """
     keys = materialize(points.where("set is not null").select("keys", "set", "spare").mapInArrow(_with_bit(_repeated_keys(points)), "key long, set long, spare int"))
-    shared = keys.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.count("*").alias("n")).where("low < high")
-    shared = shared.select("key", "low", (F.col("n") >= COMMON).alias("common"))
-    joined = materialize(keys.join(shared, "key").groupBy("set", "spare", "low", "common").agg(F.count_distinct("key").alias("n")))
-    many = joined.where("common").groupBy("set").agg(F.sum("n").alias("n"), F.max("spare").alias("spare")).where("n > spare").select("set", F.lit(True).alias("many"))
-    kept = joined.join(small_side(materialize(many)), "set", "left").where("not common or many")
-    return materialize(kept.where("set <> low").select(F.col("set").alias("a"), F.col("low").alias("b")))
+    shared = keys.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.count_distinct("set").alias("n")).where("low < high")
+    commonest = Window.partitionBy("set").orderBy(F.desc("n"), "key")
+    kept = keys.distinct().join(shared.drop("high"), "key").withColumn("place", F.row_number().over(commonest)).where("place > spare")
+    return materialize(kept.where("set <> low").select(F.col("set").alias("a"), F.col("low").alias("b")).distinct())
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
