@@ -4,9 +4,8 @@ A document is a point: its shingles are hashed into groups, and the number in ea
 sum over groups of the smaller of two counts bounds the overlap of two documents, so most pairs are ruled out
 without a look at their shingles.
 
-1. *Families.*  Two linked sets of at most ``n`` shingles differ in fewer than ``m`` of them, with ``m`` known from
-   ``n`` and the limit.  The groups are divided into ``m`` blocks or a few more, so linked points agree on all counts of
-   some block.  Points that agree on a block are joined to families; links never cross families.
+1. *Families.*  Shingles are ordered by how many texts have them, rarest first.  Linked sets share one of their first few
+   shingles in this order.  Sets that do are joined to families; links never cross families.
 2. *R-tree.*  Each family's points are packed into leaves by size, which keep the largest count of each group.  A point is
    compared with a leaf, then with the leaf's points, by the summed minima.  What this joins makes smaller families,
    in which surviving pairs are verified on their shingles.  A large family is cut into classes of size, then dealt into
@@ -23,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,15 +31,15 @@ from streamtally.llm.graph import components
 
 LOWER = bytes.maketrans(UPPER.encode(), UPPER.lower().encode())
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
-CLASS = 1.5  # sizes of one class differ by less than this factor
 COORDINATES = 256
 MERGED = 4  # coordinates added up to one for a first, quicker look
 LEAF = 32
 KEY_BITS = np.uint64((1 << 48) - 1)  # keys that meet by chance cost time only, and short ones shuffle faster
-SPARE = 5  # for this many blocks that can differ there is one to spare
 CHUNK = 2000  # sets of a family in one chunk, and their shingles
 CHUNK_SHINGLES = 2_000_000
-FILTER = 1 << 27  # bits of the filter for repeated keys: 16 MB in the driver and each Python process
+COUNTED = 2.5  # times the share of shingles that a linked set can lack: the share that is counted
+LEVELS = [(2, 1 << 27), (8, 1 << 25), (64, 1 << 22)]  # least occurrences, and bits of the table: 21 MB in each Python process
+PARTS = 1 << 12  # of the tables, each filled by one group
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -63,36 +63,28 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(out)
 
 
-def _classes(n: int, limit: float) -> Iterator[tuple[int, int, int]]:
-    """(class, blocks, spare) under which a set of ``n`` shingles meets all that it can link with.
+def counted(own: np.ndarray, limit: float) -> np.ndarray:
+    """Marks the shingles whose occurrences are counted: enough to find a set's rarest ones among them."""
+    return (own >> np.uint64(48)).astype(np.int64) < COUNTED * (1 - limit) * (1 << 16)
+
+
+def _split(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The part in which a shingle is counted, and 32 bits that stand for it there."""
+    return own & np.uint64(PARTS - 1), (own >> np.uint64(PARTS.bit_length() - 1)).astype(np.uint32)
 
-    The larger of two linked sets names the class, so the smaller one also joins the next class if that is in reach.
-    Linked sets differ in fewer blocks than there are, by more than ``spare``.
-    """
-    low = 1
-    while low <= n / limit + 1e-9:
-        high = max(low + 1, int(low * CLASS))  # first size of the next class
-        if n < high:
-            differ = int(2 * (high - 1) * (1 - limit) / (1 + limit) + 1e-9)
-            spare = 1 + differ // SPARE if differ else 0
-            yield low, differ + 1 + spare, spare
-        low = high
-
-
-def block_keys(own: np.ndarray, limit: float) -> tuple[np.ndarray, int]:
-    """A key for each block of the point's groups, in each class: equal if all counts of the block are; and ``spare``."""
-    keys, spares = [], []
-    for low, blocks, spare in _classes(len(own), limit):
-        block = ((own >> np.uint64(33)) % np.uint64(blocks)).astype(np.int64)
-        # The sum of one random number for each shingle's group hashes the counts of the groups.
-        group = _mix((own & np.uint64(0xFFFF)) + np.uint64(1))
-        order = np.argsort(block, kind="stable")
-        starts = np.searchsorted(block[order], np.arange(blocks + 1))
-        total = np.concatenate([[np.uint64(0)], np.cumsum(group[order], dtype=np.uint64)])
-        sums = total[starts[1:]] - total[starts[:-1]]
-        keys.append(KEY_BITS & _mix(sums + _mix(np.arange(blocks, dtype=np.uint64) + np.uint64(low) * np.uint64(1 << 32))))
-        spares.append(spare)
-    return np.concatenate(keys), min(spares)
+
+def rare_keys(own: np.ndarray, tables: list[np.ndarray], limit: float) -> np.ndarray:
+    """Keys of the set's rarest shingles, one more than a linked set can lack, without those that no other text has."""
+    level = np.full(len(own), len(tables) + 1)
+    known = counted(own, limit)
+    part, rest = (x.astype(np.int64) for x in _split(own[known]))
+    level[known] = 0
+    for bits in tables:
+        at = rest & 8 * bits.shape[1] - 1
+        level[known] += bits[part, at >> 3] >> (at & 7) & 1
+    most = len(own) - math.ceil(limit * len(own) - 1e-9) + 1
+    rarest = np.argsort(level, kind="stable")[:most]  # of one level, by hash
+    return own[rarest[level[rarest] > 0]] & KEY_BITS
 
 
 def _set_id(own: np.ndarray) -> int:
@@ -100,18 +92,53 @@ def _set_id(own: np.ndarray) -> int:
     return int(_mix(own * SPREAD).sum(dtype=np.uint64)) + len(own) & (1 << 64) - 1
 
 
-def _points(size: int, limit: float):
+def _sets(size: int):
+    """Each row's set and its number of shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in range(0, batch.num_rows, 512):
-                rows = batch.slice(part, 512)
-                sets = [shingles(t.as_py(), size) for t in rows.column(1)]
-                ids = pa.array(np.array([_set_id(s) for s in sets], np.uint64).view(np.int64), mask=np.array([len(s) == 0 for s in sets]))
-                keys = [block_keys(s, limit) if len(s) else (s, 0) for s in sets]
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), ids, pa.array([len(s) for s in sets], pa.int64()), pa.array([spare for _, spare in keys], pa.int32()),
-                     _lists([k.view(np.int64) for k, _ in keys], pa.int64())],
-                    ["row", "set", "n_shingles", "spare", "keys"])
+            ids, sizes = np.empty(batch.num_rows, np.uint64), np.empty(batch.num_rows, np.int64)
+            for i, text in enumerate(batch.column(1)):
+                own = shingles(text.as_py(), size)
+                ids[i], sizes[i] = _set_id(own), len(own)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids.view(np.int64), mask=sizes == 0), pa.array(sizes)], ["row", "set", "n_shingles"])
+    return run
+
+
+def _counted_keys(size: int, limit: float):
+    """Rows (part, shingles) with the counted shingles of many texts, packed."""
+    most = LEVELS[-1][0]  # nobody asks for more occurrences
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = (shingles(text.as_py(), size) for text in batch.column(0))
+            own, times = np.unique(np.concatenate([s[counted(s, limit)] for s in sets]), return_counts=True)
+            part, rest = _split(np.repeat(own, np.minimum(times, most)))
+            order = np.argsort(part, kind="stable")
+            parts, starts = np.unique(part[order], return_index=True)
+            ends = pa.py_buffer(np.append(4 * starts, 4 * len(rest)).astype(np.int32))
+            packed = pa.Array.from_buffers(pa.binary(), len(parts), [None, ends, pa.py_buffer(rest[order])])
+            yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), packed], ["part", "shingles"])
+    return run
+
+
+def _tables(rows: pa.Table) -> pa.Table:
+    """One part's bits of all tables, one after the other."""
+    rest, times = np.unique(np.frombuffer(b"".join(rows.column("shingles").to_pylist()), np.uint32), return_counts=True)
+    tables = [np.zeros(bits // PARTS, bool) for _, bits in LEVELS]
+    for (least, _), bits in zip(LEVELS, tables):
+        bits[rest[times >= least] & np.uint32(len(bits) - 1)] = True
+    return pa.table({"part": rows.column("part")[:1], "bits": pa.array([np.packbits(np.concatenate(tables), bitorder="little").tobytes()])})
+
+
+def _rare_keys(size: int, limit: float, tables: Broadcast[list[np.ndarray]]):
+    """Rows (key, set) for each text's rarest shingles."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [s for text in batch.column(0) if len(s := shingles(text.as_py(), size))]
+            keys = [rare_keys(s, tables.value, limit) for s in sets]
+            if keys:
+                owners = np.repeat(np.array([_set_id(s) for s in sets], np.uint64), [len(k) for k in keys])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(owners.view(np.int64))], ["key", "set"])
     return run
 
 
@@ -239,10 +266,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     the smallest unless its group has no other.
     """
     texts = docs.select(F.col(doc_id).alias("row"), F.col(text).alias("text"))
-    points = materialize(texts.mapInArrow(_points(size, limit), f"row {dict(docs.dtypes)[doc_id]}, set long, n_shingles long, spare int, keys array<long>"))
-    edges = _near(points)
-    points = materialize(points.drop("keys", "spare"))  # Spark can now delete the keys, the largest part by far
-    family = materialize(components(edges))
+    points = materialize(texts.mapInArrow(_sets(size), f"row {dict(docs.dtypes)[doc_id]}, set long, n_shingles long"))
+    family = materialize(components(_near(texts.select("text"), size, limit)))
 
     sizes = points.where("set is not null").groupBy("set").agg(F.max("n_shingles").alias("n"))
     family = materialize(components(materialize(_links(texts, family, sizes, size, limit, verify=False))))
@@ -254,46 +279,30 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.col("row").alias(doc_id), "n_shingles", F.coalesce("component_id", "row").alias("component_id"))
 
 
-def _repeated_keys(points: DataFrame) -> np.ndarray:
-    """A bit for each key modulo ``FILTER``: does it, or another key with the same bit, occur more than once?"""
-    repeated = points.select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 1")
-    bit = F.col("key").bitwiseAND(F.lit(FILTER - 1))
-    blocks = repeated.groupBy(F.shiftright(bit, 15).alias("block")).agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit(32767))).alias("bits"))
-    found = np.zeros((FILTER >> 15, 4096), np.uint8)
-    for block, bits in blocks.toLocalIterator():
-        found[block] = np.frombuffer(bits, np.uint8)
-    return found.ravel()
+def _frequencies(texts: DataFrame, size: int, limit: float) -> list[np.ndarray]:
+    """For each of ``LEVELS``, a bit for each shingle: does it, or another one with this bit, occur so often?"""
+    parts = texts.mapInArrow(_counted_keys(size, limit), "part int, shingles binary").groupBy("part").applyInArrow(_tables, "part int, bits binary")
+    widths = [bits // PARTS // 8 for _, bits in LEVELS]
+    tables = np.zeros((PARTS, sum(widths)), np.uint8)
+    for part, bits in materialize(parts).toLocalIterator():
+        tables[part] = np.frombuffer(bits, np.uint8)
+    return [np.ascontiguousarray(t) for t in np.split(tables, np.cumsum(widths)[:-1], axis=1)]
 
 
-def _with_bit(bits: np.ndarray):
-    """A row (key, set, spare) for each key whose bit is set."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(0)
-            flat = keys.flatten().to_numpy(zero_copy_only=False)
-            bit = flat & (FILTER - 1)
-            at = np.flatnonzero(bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
-            owner = np.repeat(np.arange(batch.num_rows), keys.value_lengths().to_numpy(zero_copy_only=False))[at]
-            yield pa.RecordBatch.from_arrays([pa.array(flat[at]), *(batch.column(i).take(pa.array(owner)) for i in (1, 2))], ["key", "set", "spare"])
-    return run
-
-
-def _near(points: DataFrame) -> DataFrame:
+def _near(texts: DataFrame, size: int, limit: float) -> DataFrame:
     """Edges (a, b) that join all sets that may be linked.
 
-    Most keys occur once and join nothing, so the keys are counted first, and only those that may be repeated are
-    shuffled with their sets.  With more than about a hundred million repeated keys the filter lets most others
-    pass too, which costs time but changes nothing.
-
-    Blocks that many sets share (empty ones, or those with a line that is everywhere) join what has nothing in common.
-    So a set leaves out the ``spare`` blocks that most sets share.  Linked sets agree on more blocks than that, and a block
-    has as many sharers for one as for the other, so they still agree on the least common of these blocks.
+    A set of ``n`` shingles shares at least ``limit * n`` with each set that it links with.  So in any common order of all
+    shingles, two linked sets share one of their first ``n - limit * n + 1``.  With the rarest first, most texts
+    have so many shingles of their own that they link with nothing, and passages that are everywhere come last.
+    The frequencies are rough (tables of bits, which fill up with hundreds of millions of repeated shingles).  That
+    costs time but changes nothing, as all sets use the same order.
     """
-    keys = materialize(points.where("set is not null").select("keys", "set", "spare").mapInArrow(_with_bit(_repeated_keys(points)), "key long, set long, spare int"))
-    shared = keys.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.count_distinct("set").alias("n")).where("low < high")
-    commonest = Window.partitionBy("set").orderBy(F.desc("n"), "key")
-    kept = keys.distinct().join(shared.drop("high"), "key").withColumn("place", F.row_number().over(commonest)).where("place > spare")
-    return materialize(kept.where("set <> low").select(F.col("set").alias("a"), F.col("low").alias("b")).distinct())
+    tables = texts.sparkSession.sparkContext.broadcast(_frequencies(texts, size, limit))
+    keys = materialize(texts.mapInArrow(_rare_keys(size, limit, tables), "key long, set long").distinct())
+    tables.unpersist()
+    shared = small_side(materialize(keys.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").drop("high")))
+    return materialize(keys.join(shared, "key").where("set <> low").select(F.col("set").alias("a"), F.col("low").alias("b")).distinct())
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
