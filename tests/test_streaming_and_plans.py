@@ -124,3 +124,29 @@ def test_visit_job_writes_the_line_of_a_long_window(spark, scratch):
         spark.createDataFrame([row], ENVELOPE).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
         jobs.visit_count_job(spark, f"{scratch}/log", f"{scratch}/out", f"{scratch}/checkpoint", size="2 hours")
     assert [r.line for r in read_text(spark, f"{scratch}/out/lines").collect()] == ["(u1,1)"]
+
+
+def _land_files(spark, scratch, name, files):
+    """Made-up visits: each file of the log holds ten records, the first of them a copy from the file before."""
+    import datetime as dt
+
+    from streamtally.schemas import ENVELOPE
+
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    for i in range(files):
+        rows = [(0, n, start, f'{{"timeLong":{int(start.timestamp() + n) * 1000},"name":"u1"}}') for n in range(9 * i, 9 * i + 10)]
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}.parquet")
+
+
+def _batches(folder):
+    return len([n for n in os.listdir(f"{folder}/commits") if n.isdigit()])
+
+
+def test_a_large_topic_is_copied_in_several_batches(spark, scratch, monkeypatch):
+    from streamtally.plans import metrics
+
+    _land_files(spark, scratch, "metric_log", 3)
+    monkeypatch.setattr(metrics.src, "BATCH_BYTES", 1)
+    monkeypatch.setattr(metrics, "work_dir", lambda spark, name: f"{scratch}/{name}")
+    assert sorted(r["offset"] for r in metrics.read_metric_topic(spark, scratch).collect()) == list(range(28))
+    assert _batches(f"{scratch}/topic-copy-ckpt") == 3
