@@ -114,9 +114,9 @@ def watermark_visit_counts(spark: SparkSession, data_dir: str, delay: str = "0 s
     than the per-record rule; windows are emitted once the watermark passes
     their end, and the last open windows of a bounded replay are not emitted.
     """
-    from streamtally.sources.topic import read_topic
+    from streamtally.sources.topic import BATCH_BYTES, read_topic
     out, checkpoint = work_dir(spark, "watermark-visits"), work_dir(spark, "watermark-visits-ckpt")
-    stream = read_topic(spark, path_of(data_dir, "visit_log"), {"maxFilesPerTrigger": "1"})
+    stream = read_topic(spark, path_of(data_dir, "visit_log"), {"maxBytesPerTrigger": str(BATCH_BYTES)})
     visits = (dec.decode_visits(stream).withColumn("event_ts", millis_timestamp(F.col("timeLong")))
               .withWatermark("event_ts", delay))
     counts = vi.visits_per_user(rec.dedupe_records(visits), "2 seconds")

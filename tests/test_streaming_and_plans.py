@@ -150,3 +150,13 @@ def test_a_large_topic_is_copied_in_several_batches(spark, scratch, monkeypatch)
     monkeypatch.setattr(metrics, "work_dir", lambda spark, name: f"{scratch}/{name}")
     assert sorted(r["offset"] for r in metrics.read_metric_topic(spark, scratch).collect()) == list(range(28))
     assert _batches(f"{scratch}/topic-copy-ckpt") == 3
+
+
+def test_many_small_files_are_counted_in_one_batch(spark, scratch, monkeypatch):
+    from streamtally.plans import visits
+
+    _land_files(spark, scratch, "visit_log", 5)
+    monkeypatch.setattr(visits, "work_dir", lambda spark, name: f"{scratch}/{name}")
+    counts = visits.watermark_visit_counts(spark, scratch).collect()
+    assert [r["count"] for r in counts] == [2] * 22  # the last of 46 visits leave their window open
+    assert _batches(f"{scratch}/watermark-visits-ckpt") == 2  # the second one only closes windows
