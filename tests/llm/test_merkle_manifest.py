@@ -26,7 +26,7 @@ def climb(nodes, members, paths):
             paths[doc].append(("".join(nodes[first:i]), "".join(nodes[i + 1:first + 16])))
             at[doc] = i // 16
         nodes = [sha(*nodes[i:i + 16]) for i in range(0, len(nodes), 16)]
-    return nodes[0]
+    return nodes[0] if nodes else None  # no documents, no root
 
 
 def expected(rows):
