@@ -16,7 +16,7 @@ the complete document, at any length and in bounded memory.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,9 @@ KNOWN_WORDS = 200_000  # counts that every task holds; those of rarer words are
 HIDDEN = 32
 WINDOW = 64  # tokens in a row through which training goes back
 TOKENS_AT_ONCE = 200_000
+# So much is worked on at once that it stays in the processor's cache.
+CACHED_ROWS = 1024
+CACHED_WEIGHTS = 1 << 14
 
 
 def _rare_class(word: bytes) -> int:
@@ -104,65 +107,71 @@ class Network:
             "class": np.zeros((HIDDEN, cls.CLASSES)), "class_bias": np.log(classes / classes.sum()),
             "word": np.zeros((NET_WORDS // CLASS_WORDS, HIDDEN, CLASS_WORDS)), "word_bias": np.log(shares[:NET_WORDS]).reshape(-1, CLASS_WORDS)}.items()})
 
-    def step(self, h: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, tuple]:
-        x, s = self.w["input"][token], h @ self.w["state"]
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (x[:, :2 * HIDDEN] + s[:, :2 * HIDDEN]))
-        z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(x[:, 2 * HIDDEN:] + r * s[:, 2 * HIDDEN:])
-        return h + z * (new - h), (h, z, r, new, s[:, 2 * HIDDEN:], token)
+    def step(self, h: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The state after ``h``, the gates, the new share and what it took from ``h``; ``x`` holds the tokens' rows of "input"."""
+        s = h @ self.w["state"]
+        gates = x[:, :2 * HIDDEN] + s[:, :2 * HIDDEN]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        new = gates[:, HIDDEN:] * s[:, 2 * HIDDEN:]
+        new += x[:, 2 * HIDDEN:]
+        np.tanh(new, out=new)
+        after = new - h
+        after *= gates[:, :HIDDEN]
+        after += h
+        return after, gates, new, s[:, 2 * HIDDEN:]
 
     def outputs(self, states: np.ndarray, tokens: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log-probability of each token after each state; with ``grads``, also adds the loss's gradients there."""
-        n = np.arange(len(tokens))
-        group = np.where(tokens < NET_WORDS, tokens // CLASS_WORDS, tokens - NET_WORDS + NET_WORDS // CLASS_WORDS)
-        logits = _log_softmax(states @ self.w["class"] + self.w["class_bias"])
-        out = logits[n, group].astype(np.float64)
-        back = None
-        if grads is not None:
-            error = np.exp(logits)
-            error[n, group] -= 1
-            grads["class"] += states.T @ error
-            grads["class_bias"] += error.sum(axis=0)
-            back = error @ self.w["class"].T
+        group = np.where(tokens < NET_WORDS, tokens // CLASS_WORDS, tokens - NET_WORDS + NET_WORDS // CLASS_WORDS).astype(np.int16)
         order = np.argsort(group, kind="stable")
-        ends = np.searchsorted(group[order], np.arange(NET_WORDS // CLASS_WORDS + 1))
+        group, word, states = group[order], tokens[order] % CLASS_WORDS, states[order]
+        scores = np.zeros(len(tokens))
+        back = None if grads is None else np.zeros_like(states)
+        _softmax(states, group, self.w["class"], self.w["class_bias"], scores, back, grads and (grads["class"], grads["class_bias"]))
+        ends = np.searchsorted(group, np.arange(NET_WORDS // CLASS_WORDS + 1))
         for g in np.flatnonzero(np.diff(ends)):
-            own = order[ends[g]:ends[g + 1]]
-            word = tokens[own] % CLASS_WORDS
-            logits = _log_softmax(states[own] @ self.w["word"][g] + self.w["word_bias"][g])
-            k = np.arange(len(own))
-            out[own] += logits[k, word]
-            if grads is not None:
-                error = np.exp(logits)
-                error[k, word] -= 1
-                grads["word"][g] += states[own].T @ error
-                grads["word_bias"][g] += error.sum(axis=0)
-                back[own] += error @ self.w["word"][g].T
-        return out, back
+            own = slice(ends[g], ends[g + 1])
+            _softmax(states[own], word[own], self.w["word"][g], self.w["word_bias"][g], scores[own], None if back is None else back[own],
+                     grads and (grads["word"][g], grads["word_bias"][g]))
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return scores[place], None if back is None else back[place]
 
     def gradients(self, tokens: np.ndarray, h: np.ndarray) -> tuple[dict, np.ndarray]:
         """Gradients of one window (time, text) of tokens, -1 past a text's end, and the state after it."""
         grads = {k: np.zeros_like(v) for k, v in self.w.items()}
-        states, saved = [], []
-        for row in tokens:
-            states.append(h)
-            h, cache = self.step(h, np.maximum(row, 0))
-            saved.append(cache)
+        rows = np.maximum(tokens, 0)
+        x = self.w["input"][rows]
+        states = np.empty((len(tokens) + 1, *h.shape), x.dtype)
+        gates, new, s = np.empty_like(x[..., :2 * HIDDEN]), np.empty_like(states[1:]), np.empty_like(states[1:])
+        states[0] = h
+        for t in range(len(tokens)):
+            states[t + 1], gates[t], new[t], s[t] = self.step(states[t], x[t])
+        before, z, r = states[:-1], gates[..., :HIDDEN], gates[..., HIDDEN:]
         used = tokens >= 0
-        all_states = np.stack(states)
-        back = np.zeros_like(all_states)
-        back[used] = self.outputs(all_states[used], tokens[used], grads)[1]
-        later = np.zeros_like(h)
+        back = np.zeros_like(before)
+        back[used] = self.outputs(before[used], tokens[used], grads)[1]
+        # What a change of the state after a step means for the step's sums: first all slopes, then from the last step to the first.
+        stay = 1 - z
+        slope_new = z * (1 - new * new)
+        slopes = np.concatenate([(new - before) * z * stay, slope_new * s * r * (1 - r), slope_new * r], axis=2).reshape(len(tokens), len(h), 3, HIDDEN)
+        errors, later = np.empty_like(slopes), np.zeros_like(states)
+        to_state = np.ascontiguousarray(self.w["state"].T)
         for t in range(len(tokens) - 1, -1, -1):
-            before, z, r, new, s, token = saved[t]
-            d_new = later * z * (1 - new * new)
-            d_gates = np.concatenate([later * (new - before) * z * (1 - z), d_new * s * r * (1 - r)], axis=1)
-            d_state = np.concatenate([d_gates, d_new * r], axis=1)
-            np.add.at(grads["input"], token, np.concatenate([d_gates, d_new], axis=1))
-            grads["state"] += before.T @ d_state
-            later = later * (1 - z) + d_state @ self.w["state"].T + back[t]
+            np.multiply(slopes[t], later[t + 1][:, None], out=errors[t])
+            np.multiply(later[t + 1], stay[t], out=later[t])
+            later[t] += errors[t].reshape(len(h), -1) @ to_state
+            later[t] += back[t]
+        grads["state"] += before.reshape(-1, HIDDEN).T @ errors.reshape(-1, 3 * HIDDEN)
+        np.multiply(later[1:], slope_new, out=errors[:, :, 2])
+        _add_rows(grads["input"], rows.ravel(), errors.reshape(-1, 3 * HIDDEN))
         n = max(int(used.sum()), 1)
-        return {k: v / n for k, v in grads.items()}, h
+        for g in grads.values():
+            g /= n
+        return grads, states[-1]
 
     def log_probability(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of each whole text."""
@@ -171,7 +180,7 @@ class Network:
         at = 0
         while at < len(order):
             longest = len(texts[order[at]])
-            own = order[at:at + max(1, min(4096, TOKENS_AT_ONCE // max(longest, 1)))] if longest <= TOKENS_AT_ONCE // 64 else order[at:at + 64]
+            own = order[at:at + max(1, min(CACHED_ROWS, TOKENS_AT_ONCE // max(longest, 1)))] if longest <= TOKENS_AT_ONCE // 64 else order[at:at + 64]
             at += len(own)
             lengths = np.array([len(texts[i]) for i in own])
             h = np.zeros((len(own), HIDDEN), np.float32)
@@ -188,15 +197,54 @@ class Network:
                     states.append(h[:n].copy())
                     tokens.append(row[:n])
                     owners.append(own[:n])
-                    h[:n], _ = self.step(h[:n], row[:n])
+                    h[:n] = self.step(h[:n], self.w["input"][row[:n]])[0]
                 scores, _ = self.outputs(np.concatenate(states), np.concatenate(tokens))
                 total += np.bincount(np.concatenate(owners), scores, minlength=len(texts))
         return total
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(states: np.ndarray, chosen: np.ndarray, weights: np.ndarray, bias: np.ndarray, scores: np.ndarray, back: np.ndarray | None,
+             grads: tuple[np.ndarray, np.ndarray] | None) -> None:
+    """Add the log-probability of the chosen output after each state to ``scores``, and the loss's gradients to ``back`` and ``grads``."""
+    for at in range(0, len(states), CACHED_ROWS):
+        part = slice(at, at + CACHED_ROWS)
+        own = np.arange(len(chosen[part])), chosen[part]
+        p = states[part] @ weights
+        p += bias
+        p -= p.max(axis=1, keepdims=True)
+        scores[part] += p[own]
+        np.exp(p, out=p)
+        total = p @ np.ones(p.shape[1], p.dtype)
+        scores[part] -= np.log(total)
+        if grads is not None:
+            p *= (1 / total)[:, None]
+            p[own] -= 1
+            grads[0][...] += states[part].T @ p
+            grads[1][...] += np.ones(len(p), p.dtype) @ p
+            back[part] += p @ weights.T
+
+
+def _add_rows(out: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each row of ``values`` to the row of ``out`` with its number; numbers may repeat."""
+    width = out.shape[1]
+    np.add.at(out.reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), values.ravel())  # much faster than by rows
+
+
+def _descend(weights: np.ndarray, grads: np.ndarray, first: np.ndarray, second: np.ndarray, step: int, pace: float) -> None:
+    """One step of Adam in place; ``first`` and ``second`` are the running means of the gradients and their squares."""
+    arrays = [a.reshape(-1) for a in (weights, grads, first, second)]
+    for at in range(0, weights.size, CACHED_WEIGHTS):
+        w, g, m, v = (a[at:at + CACHED_WEIGHTS] for a in arrays)
+        m *= 0.9
+        m += 0.1 * g
+        v *= 0.99
+        v += 0.01 * g * g
+        size = v / (1 - 0.99 ** step)
+        np.sqrt(size, out=size)
+        size += 1e-6
+        np.divide(m, size, out=size)
+        size *= pace / (1 - 0.9 ** step)
+        w -= size
 
 
 def _tokens(text: str | None) -> list[bytes]:
@@ -221,9 +269,7 @@ def _train(vocabulary: Vocabulary, network: Network, rate: float = 0.01, texts:
             # The last long texts of a partition run with few others, and weigh no more for it.
             pace = rate * len(held) / texts
             for k, g in grads.items():
-                first[k] += 0.1 * (g - first[k])
-                second[k] += 0.01 * (g * g - second[k])
-                net.w[k] -= pace * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-6)
+                _descend(net.w[k], g, first[k], second[k], step, pace)
             seen += int((window >= 0).sum())
             held = [(text[WINDOW:], h[j]) for j, (text, _) in enumerate(held) if len(text) > WINDOW]
         if seen:
@@ -250,7 +296,7 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", r
 
 def _outputs(vocabulary: Vocabulary, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The network's number of each word, and its place among the known words (-1 if rarer)."""
-    places = np.fromiter((vocabulary.place.get(w, -1) for w in words), np.int64, len(words))
+    places = np.fromiter(map(vocabulary.place.get, words, repeat(-1)), np.int64, len(words))
     out = vocabulary.output[places]
     for i in np.flatnonzero(places < 0):
         out[i] = NET_WORDS + _rare_class(words[i])
