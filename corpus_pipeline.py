@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm.common import materialize, small_side, table
+from streamtally.llm.common import hand_over_few_rows, materialize, small_side, table
 from streamtally.llm.decontamination import flag_contaminated
 from streamtally.llm.jaccard_join import similar_groups
 from streamtally.llm.language_id import UNKNOWN, identify_language, learn_filters
@@ -24,6 +24,7 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters or in none of the corpus's languages."""
+    hand_over_few_rows(spark)
     found = identify_language(docs, learn_filters(docs))
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
 
@@ -51,6 +52,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode the texts; rows of (doc_id, n_tokens, token_ids, exact)."""
+    hand_over_few_rows(spark)
     return tokenize(docs)
 
 

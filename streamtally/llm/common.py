@@ -42,6 +42,14 @@ def _arrow_rows(spark: SparkSession, rows: int) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def hand_over_few_rows(spark: SparkSession) -> None:
+    """From now on, hand at most ``ARROW_ROWS`` rows at once to Python in this session; a lower setting stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(setting))
+    if not 0 < now <= ARROW_ROWS:
+        spark.conf.set(setting, str(ARROW_ROWS))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the session's checkpoint folder, so later uses read it and do not recompute it."""
     checkpoint_root(df.sparkSession)

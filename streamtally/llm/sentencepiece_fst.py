@@ -209,7 +209,7 @@ def _chunks(transducer: Transducer) -> _Chunks:
 _composed: dict[bytes, _Chunks] = {}
 
 
-def _encode(transducer: Transducer):
+def _encode(transducer: Transducer, decoded: str | None = None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = _chunks(transducer)
         for batch in batches:
@@ -222,16 +222,22 @@ def _encode(transducer: Transducer):
                     encoded.append(b"".join([chunks[c] for c in CHUNK.findall(" " + text.replace(SPACE, " "))]) if text else b"")
                 ends = np.concatenate([[0], np.cumsum([len(e) // 4 for e in encoded])]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
-                yield pa.RecordBatch.from_arrays([c for c, f in zip(rows.columns, rows.schema) if f.name != "_text"] + [ids],
-                                                 [f.name for f in rows.schema if f.name != "_text"] + ["token_ids"])
+                back = {decoded: pa.array([transducer.decode(array("i", e).tolist()) for e in encoded], pa.string())} if decoded else {}
+                yield pa.RecordBatch.from_arrays([c for c, f in zip(rows.columns, rows.schema) if f.name != "_text"] + [ids, *back.values()],
+                                                 [f.name for f in rows.schema if f.name != "_text"] + ["token_ids", *back])
     return run
 
 
-def encode(docs: DataFrame, transducer: Transducer, text: str = "text") -> DataFrame:
-    """Add ``token_ids``; null and empty texts have none.  A column of that name is replaced, all others and all rows stay."""
-    docs = docs.drop(*[c for c in ("token_ids",) if c != text])
+def encode(docs: DataFrame, transducer: Transducer, text: str = "text", decoded: str | None = None) -> DataFrame:
+    """Add ``token_ids``; null and empty texts have none.  A column of that name is replaced, all others and all rows stay.
+
+    ``decoded`` names a column for the text that the ids stand for, as ``decode`` gives it.  Each task then needs one Python
+    process for both ways, not two that each remember words.
+    """
+    docs = docs.drop(*[c for c in ("token_ids", decoded) if c and c != text])
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.withColumn("_text", F.col(text)).mapInArrow(_encode(transducer), f"{schema}, token_ids array<int>")
+    return docs.withColumn("_text", F.col(text)).mapInArrow(
+        _encode(transducer, decoded), f"{schema}, token_ids array<int>" + (f", `{decoded}` string" if decoded else ""))
 
 
 def decode(docs: DataFrame, transducer: Transducer, token_ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -256,6 +262,6 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize(docs: DataFrame) -> DataFrame:
     """Rows of (doc_id, n_tokens, token_ids, exact) from rows with (doc_id, text)."""
     transducer = Transducer.load(model_path())
-    out = decode(encode(docs.select("doc_id", "text"), transducer), transducer)
+    out = encode(docs.select("doc_id", "text"), transducer, decoded="decoded")
     return out.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
                       F.coalesce(F.col("decoded") == F.col("text"), F.col("text").isNull()).alias("exact"))

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from streamtally.llm.sentencepiece_fst import SPACE, Transducer, decode, encode, model_path
+from streamtally.llm.sentencepiece_fst import SPACE, Transducer, decode, encode, model_path, tokenize
 
 PARTS = ["a", "the", "ing", "ed", " ", "  ", "   ", "\n", "\t", "é", "ß", "1", "0", ".", "梦", "😀", "ﬁ", SPACE, "http", "://", "\x00", "X", '"']
 
@@ -26,3 +26,13 @@ def test_ids_equal_the_library_and_texts_come_back(spark, transducer):
     for i, text in rows:
         assert out[i]["token_ids"] == library.encode(text or "")
         assert out[i]["decoded"] == (text or "").replace(SPACE, " ")
+
+
+def test_one_python_step_encodes_and_decodes(spark, transducer):
+    docs = spark.createDataFrame([(1, "Two  words"), (2, ""), (3, None), (4, f"a{SPACE}b"), (5, "\U0001F600 é\n")], "doc_id long, text string")
+    out = tokenize(docs)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+    expected = {r["doc_id"]: (r["token_ids"], r["decoded"] == r["text"] or r["text"] is None) for r in decode(encode(docs, transducer), transducer).collect()}
+    assert {r["doc_id"]: (r["token_ids"], r["exact"]) for r in out.collect()} == expected
+    assert [expected[i][1] for i in range(1, 6)] == [True, True, True, False, True]
