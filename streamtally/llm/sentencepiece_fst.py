@@ -23,6 +23,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,8 @@ from streamtally.llm.common import table
 
 SPACE = "▁"
 CHUNK = re.compile(r" *[^ \n]+| +|\n")
-REMEMBERED = 500_000
+REMEMBERED = 100_000  # chunks in one generation, of which each Python process keeps two
+PAIRS = 200_000
 Edge = tuple[tuple[str, ...], tuple[float, ...]]
 
 
@@ -184,34 +186,40 @@ class Transducer:
 
 
 class _Chunks(dict):
-    """Ids and text of chunks seen so far, as bytes that can be joined."""
+    """Ids of chunks seen lately, as bytes that can be joined; common words stay, rare ones are forgotten."""
 
     def __init__(self, transducer: Transducer):
         super().__init__()
         self.transducer = transducer
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-            self.transducer.pairs.clear()
-        self[chunk] = ids = array("i", self.transducer.compose(chunk)).tobytes()
+        ids = self.older.get(chunk)
+        if ids is None:
+            if len(self.transducer.pairs) >= PAIRS:
+                self.transducer.pairs.clear()
+            ids = array("i", self.transducer.compose(chunk)).tobytes()
+        self[chunk] = ids
         return ids
 
 
-def _chunks(transducer: Transducer) -> _Chunks:
+def _chunks(digest: bytes, model: Broadcast[Transducer]) -> _Chunks:
     """What earlier tasks of this process composed with the same model, or a new start."""
-    if transducer.digest not in _composed:
+    if digest not in _composed:
         _composed.clear()
-        _composed[transducer.digest] = _Chunks(transducer)
-    return _composed[transducer.digest]
+        _composed[digest] = _Chunks(model.value)
+    return _composed[digest]
 
 
 _composed: dict[bytes, _Chunks] = {}
 
 
-def _encode(transducer: Transducer, decoded: str | None = None):
+def _encode(digest: bytes, model: Broadcast[Transducer], decoded: str | None = None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = _chunks(transducer)
+        chunks = _chunks(digest, model)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
@@ -222,7 +230,7 @@ def _encode(transducer: Transducer, decoded: str | None = None):
                     encoded.append(b"".join([chunks[c] for c in CHUNK.findall(" " + text.replace(SPACE, " "))]) if text else b"")
                 ends = np.concatenate([[0], np.cumsum([len(e) // 4 for e in encoded])]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
-                back = {decoded: pa.array([transducer.decode(array("i", e).tolist()) for e in encoded], pa.string())} if decoded else {}
+                back = {decoded: pa.array([chunks.transducer.decode(array("i", e).tolist()) for e in encoded], pa.string())} if decoded else {}
                 yield pa.RecordBatch.from_arrays([c for c, f in zip(rows.columns, rows.schema) if f.name != "_text"] + [ids, *back.values()],
                                                  [f.name for f in rows.schema if f.name != "_text"] + ["token_ids", *back])
     return run
@@ -236,8 +244,9 @@ def encode(docs: DataFrame, transducer: Transducer, text: str = "text", decoded:
     """
     docs = docs.drop(*[c for c in ("token_ids", decoded) if c and c != text])
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    model = docs.sparkSession.sparkContext.broadcast(transducer)  # else each task has a copy of its own beside the remembered one
     return docs.withColumn("_text", F.col(text)).mapInArrow(
-        _encode(transducer, decoded), f"{schema}, token_ids array<int>" + (f", `{decoded}` string" if decoded else ""))
+        _encode(transducer.digest, model, decoded), f"{schema}, token_ids array<int>" + (f", `{decoded}` string" if decoded else ""))
 
 
 def decode(docs: DataFrame, transducer: Transducer, token_ids: str = "token_ids", text: str = "decoded") -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from streamtally.llm import sentencepiece_fst
 from streamtally.llm.sentencepiece_fst import SPACE, Transducer, decode, encode, model_path, tokenize
 
 PARTS = ["a", "the", "ing", "ed", " ", "  ", "   ", "\n", "\t", "é", "ß", "1", "0", ".", "梦", "😀", "ﬁ", SPACE, "http", "://", "\x00", "X", '"']
@@ -36,3 +37,15 @@ def test_one_python_step_encodes_and_decodes(spark, transducer):
     expected = {r["doc_id"]: (r["token_ids"], r["decoded"] == r["text"] or r["text"] is None) for r in decode(encode(docs, transducer), transducer).collect()}
     assert {r["doc_id"]: (r["token_ids"], r["exact"]) for r in out.collect()} == expected
     assert [expected[i][1] for i in range(1, 6)] == [True, True, True, False, True]
+
+
+def test_common_words_stay_remembered_and_rare_ones_are_forgotten(transducer, monkeypatch):
+    composed = []
+    compose = transducer.compose
+    monkeypatch.setattr(sentencepiece_fst, "REMEMBERED", 10)
+    monkeypatch.setattr(transducer, "compose", lambda chunk: composed.append(chunk) or compose(chunk), raising=False)
+    chunks = sentencepiece_fst._Chunks(transducer)
+    for i in range(200):
+        assert chunks[" the"] and chunks[f" word{i}"]
+        assert len(chunks) + len(chunks.older) <= 20
+    assert composed.count(" the") == 1 and len(composed) == 201
