@@ -35,8 +35,10 @@ KNOWN_WORDS = 200_000  # counts that every task holds; those of rarer words are
 HIDDEN = 32
 WINDOW = 64  # tokens in a row through which training goes back
 TOKENS_AT_ONCE = 200_000
+JOINED_BYTES = 1 << 24  # of the texts that a task scores together
 # So much is worked on at once that it stays in the processor's cache.
 CACHED_ROWS = 1024
+CACHED_INPUTS = 256
 CACHED_WEIGHTS = 1 << 14
 
 
@@ -90,7 +92,10 @@ def make_vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 class Network:
-    """A gated recurrent unit with a class-factored softmax; all weights in one dict of arrays."""
+    """A gated recurrent unit with a class-factored softmax; all weights in one dict of arrays.
+
+    The last row of "class", and of each class in "word", holds the biases.
+    """
 
     CLASSES = NET_WORDS // CLASS_WORDS + RARE_CLASSES
 
@@ -102,73 +107,100 @@ class Network:
         """Small random weights, and biases that give every word its share."""
         r = np.random.default_rng(7)
         classes = np.concatenate([shares[:NET_WORDS].reshape(-1, CLASS_WORDS).sum(axis=1), shares[NET_WORDS:]])
+        word = np.zeros((NET_WORDS // CLASS_WORDS, HIDDEN + 1, CLASS_WORDS))
+        word[:, HIDDEN] = np.log(shares[:NET_WORDS]).reshape(-1, CLASS_WORDS)
         return cls({k: v.astype(np.float32) for k, v in {
             "input": r.normal(0, 0.3, (NET_WORDS + RARE_CLASSES, 3 * HIDDEN)), "state": r.normal(0, 0.15, (HIDDEN, 3 * HIDDEN)),
-            "class": np.zeros((HIDDEN, cls.CLASSES)), "class_bias": np.log(classes / classes.sum()),
-            "word": np.zeros((NET_WORDS // CLASS_WORDS, HIDDEN, CLASS_WORDS)), "word_bias": np.log(shares[:NET_WORDS]).reshape(-1, CLASS_WORDS)}.items()})
-
-    def step(self, h: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The state after ``h``, the gates, the new share and what it took from ``h``; ``x`` holds the tokens' rows of "input"."""
-        s = h @ self.w["state"]
-        gates = x[:, :2 * HIDDEN] + s[:, :2 * HIDDEN]
+            "class": np.vstack([np.zeros((HIDDEN, cls.CLASSES)), np.log(classes / classes.sum())]), "word": word}.items()})
+
+    def state_weights(self) -> np.ndarray:
+        """The weights of "state", one matrix for each gate and one for the new share."""
+        return np.ascontiguousarray(self.w["state"].reshape(HIDDEN, 3, HIDDEN).transpose(1, 0, 2))
+
+    @staticmethod
+    def step(h: np.ndarray, x: np.ndarray, state_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The state after ``h``; the two gates and what the new share took from ``h``; the new share.
+
+        ``x`` holds the tokens' rows of "input".
+        """
+        sums = h @ state_weights
+        x = x.reshape(len(h), 3, HIDDEN).transpose(1, 0, 2)
+        gates = sums[:2]
+        gates += x[:2]
         gates *= 0.5
         np.tanh(gates, out=gates)
         gates += 1
         gates *= 0.5
-        new = gates[:, HIDDEN:] * s[:, 2 * HIDDEN:]
-        new += x[:, 2 * HIDDEN:]
+        new = gates[1] * sums[2]
+        new += x[2]
         np.tanh(new, out=new)
         after = new - h
-        after *= gates[:, :HIDDEN]
+        after *= gates[0]
         after += h
-        return after, gates, new, s[:, 2 * HIDDEN:]
+        return after, sums, new
 
     def outputs(self, states: np.ndarray, tokens: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Natural log-probability of each token after each state; with ``grads``, also adds the loss's gradients there."""
+        """Natural log-probability of each token after each state; with ``grads``, also adds the loss's gradients there.
+
+        A token of -1 is none, and counts nothing.
+        """
         group = np.where(tokens < NET_WORDS, tokens // CLASS_WORDS, tokens - NET_WORDS + NET_WORDS // CLASS_WORDS).astype(np.int16)
-        order = np.argsort(group, kind="stable")
-        group, word, states = group[order], tokens[order] % CLASS_WORDS, states[order]
-        scores = np.zeros(len(tokens))
-        back = None if grads is None else np.zeros_like(states)
-        _softmax(states, group, self.w["class"], self.w["class_bias"], scores, back, grads and (grads["class"], grads["class_bias"]))
+        order = np.argsort(group, kind="stable")[np.count_nonzero(group < 0):]
+        group, word = group[order], tokens[order] % CLASS_WORDS
+        inputs = np.ones((len(order), HIDDEN + 1), states.dtype)
+        inputs[:, :HIDDEN] = states.take(order, axis=0)
+        scores = np.zeros(len(order))
+        back = None if grads is None else np.zeros((len(order), HIDDEN), states.dtype)
+        _softmax(inputs, group, self.w["class"], scores, back, grads and grads["class"])
         ends = np.searchsorted(group, np.arange(NET_WORDS // CLASS_WORDS + 1))
         for g in np.flatnonzero(np.diff(ends)):
             own = slice(ends[g], ends[g + 1])
-            _softmax(states[own], word[own], self.w["word"][g], self.w["word_bias"][g], scores[own], None if back is None else back[own],
-                     grads and (grads["word"][g], grads["word_bias"][g]))
-        place = np.empty_like(order)
-        place[order] = np.arange(len(order))
-        return scores[place], None if back is None else back[place]
+            _softmax(inputs[own], word[own], self.w["word"][g], scores[own], None if back is None else back[own], grads and grads["word"][g])
+        all_scores = np.zeros(len(tokens))
+        all_scores[order] = scores
+        if back is None:
+            return all_scores, None
+        all_back = np.zeros_like(states)
+        all_back[order] = back
+        return all_scores, all_back
 
     def gradients(self, tokens: np.ndarray, h: np.ndarray) -> tuple[dict, np.ndarray]:
         """Gradients of one window (time, text) of tokens, -1 past a text's end, and the state after it."""
         grads = {k: np.zeros_like(v) for k, v in self.w.items()}
         rows = np.maximum(tokens, 0)
-        x = self.w["input"][rows]
-        states = np.empty((len(tokens) + 1, *h.shape), x.dtype)
-        gates, new, s = np.empty_like(x[..., :2 * HIDDEN]), np.empty_like(states[1:]), np.empty_like(states[1:])
-        states[0] = h
-        for t in range(len(tokens)):
-            states[t + 1], gates[t], new[t], s[t] = self.step(states[t], x[t])
-        before, z, r = states[:-1], gates[..., :HIDDEN], gates[..., HIDDEN:]
-        used = tokens >= 0
-        back = np.zeros_like(before)
-        back[used] = self.outputs(before[used], tokens[used], grads)[1]
-        # What a change of the state after a step means for the step's sums: first all slopes, then from the last step to the first.
-        stay = 1 - z
-        slope_new = z * (1 - new * new)
-        slopes = np.concatenate([(new - before) * z * stay, slope_new * s * r * (1 - r), slope_new * r], axis=2).reshape(len(tokens), len(h), 3, HIDDEN)
-        errors, later = np.empty_like(slopes), np.zeros_like(states)
+        x = self.w["input"].take(rows, axis=0)
+        weights = self.state_weights()
+        states, kept = [h.astype(x.dtype, copy=False)], []
+        for now in x:
+            after, *others = self.step(states[-1], now, weights)
+            states.append(after)
+            kept.append(others)
+        back = self.outputs(np.concatenate(states[:-1]), tokens.ravel(), grads)[1].reshape(*tokens.shape, HIDDEN)
+        # What a change of the state after a step means for the step's sums, from the last step to the first.
+        errors, later = x, np.zeros_like(states[0])  # the inputs are not needed any more
         to_state = np.ascontiguousarray(self.w["state"].T)
         for t in range(len(tokens) - 1, -1, -1):
-            np.multiply(slopes[t], later[t + 1][:, None], out=errors[t])
-            np.multiply(later[t + 1], stay[t], out=later[t])
-            later[t] += errors[t].reshape(len(h), -1) @ to_state
-            later[t] += back[t]
-        grads["state"] += before.reshape(-1, HIDDEN).T @ errors.reshape(-1, 3 * HIDDEN)
-        np.multiply(later[1:], slope_new, out=errors[:, :, 2])
+            before, ((update, reset, taken), new) = states[t], kept[t]
+            of_update, of_reset, of_taken = errors[t].reshape(len(h), 3, HIDDEN).transpose(1, 0, 2)
+            of_new = later * update
+            later -= of_new
+            change = new - before
+            change *= update
+            np.multiply(change, later, out=of_update)
+            new *= new
+            np.subtract(1, new, out=new)
+            of_new *= new
+            through = of_new * reset
+            of_taken[...] = through
+            taken *= through
+            np.subtract(1, reset, out=reset)
+            np.multiply(taken, reset, out=of_reset)
+            later += errors[t] @ to_state
+            later += back[t]
+            grads["state"] += before.T @ errors[t]
+            of_taken[...] = of_new
         _add_rows(grads["input"], rows.ravel(), errors.reshape(-1, 3 * HIDDEN))
-        n = max(int(used.sum()), 1)
+        n = max(np.count_nonzero(tokens >= 0), 1)
         for g in grads.values():
             g /= n
         return grads, states[-1]
@@ -176,52 +208,46 @@ class Network:
     def log_probability(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of each whole text."""
         total = np.zeros(len(texts))
+        weights = self.state_weights()
         order = np.argsort([-len(t) for t in texts], kind="stable")
-        at = 0
-        while at < len(order):
-            longest = len(texts[order[at]])
-            own = order[at:at + max(1, min(CACHED_ROWS, TOKENS_AT_ONCE // max(longest, 1)))] if longest <= TOKENS_AT_ONCE // 64 else order[at:at + 64]
-            at += len(own)
+        for at in range(0, len(order), CACHED_ROWS):
+            own = order[at:at + CACHED_ROWS]
             lengths = np.array([len(texts[i]) for i in own])
             h = np.zeros((len(own), HIDDEN), np.float32)
-            span = max(1, TOKENS_AT_ONCE // len(own))
-            for first in range(0, longest, span):
+            first = 0
+            while live := int((lengths > first).sum()):
                 states, tokens, owners = [], [], []
-                live = int((lengths > first).sum())
-                window = np.full((min(span, longest - first), live), -1, np.int64)
+                window = np.full((min(max(1, TOKENS_AT_ONCE // live), lengths[0] - first), live), -1, np.int64)
                 for j in range(live):
-                    part = texts[own[j]][first:first + span]
+                    part = texts[own[j]][first:first + len(window)]
                     window[:len(part), j] = part
-                for t, row in enumerate(window):
-                    n = int(np.searchsorted(-lengths, -(first + t), side="left"))
-                    states.append(h[:n].copy())
+                for row, n in zip(window, np.searchsorted(-lengths, -np.arange(first, first + len(window)))):
+                    states.append(h[:n])
                     tokens.append(row[:n])
                     owners.append(own[:n])
-                    h[:n] = self.step(h[:n], self.w["input"][row[:n]])[0]
+                    h = self.step(h[:n], self.w["input"].take(row[:n], axis=0), weights)[0]
                 scores, _ = self.outputs(np.concatenate(states), np.concatenate(tokens))
                 total += np.bincount(np.concatenate(owners), scores, minlength=len(texts))
+                first += len(window)
         return total
 
 
-def _softmax(states: np.ndarray, chosen: np.ndarray, weights: np.ndarray, bias: np.ndarray, scores: np.ndarray, back: np.ndarray | None,
-             grads: tuple[np.ndarray, np.ndarray] | None) -> None:
-    """Add the log-probability of the chosen output after each state to ``scores``, and the loss's gradients to ``back`` and ``grads``."""
-    for at in range(0, len(states), CACHED_ROWS):
-        part = slice(at, at + CACHED_ROWS)
-        own = np.arange(len(chosen[part])), chosen[part]
-        p = states[part] @ weights
-        p += bias
-        p -= p.max(axis=1, keepdims=True)
+def _softmax(inputs: np.ndarray, chosen: np.ndarray, weights: np.ndarray, scores: np.ndarray, back: np.ndarray | None, grads: np.ndarray | None) -> None:
+    """Add the log-probability of the chosen output for each input to ``scores``, and the loss's gradients to ``back`` and ``grads``."""
+    for at in range(0, len(inputs), CACHED_INPUTS):
+        part = slice(at, at + CACHED_INPUTS)
+        own = chosen[part], np.arange(len(chosen[part]))
+        p = weights.T @ inputs[part].T  # a row for each output, so that what follows runs along whole rows
+        p -= p.max(axis=0)
         scores[part] += p[own]
         np.exp(p, out=p)
-        total = p @ np.ones(p.shape[1], p.dtype)
+        total = p.sum(axis=0)
         scores[part] -= np.log(total)
         if grads is not None:
-            p *= (1 / total)[:, None]
+            p *= 1 / total
             p[own] -= 1
-            grads[0][...] += states[part].T @ p
-            grads[1][...] += np.ones(len(p), p.dtype) @ p
-            back[part] += p @ weights.T
+            grads += (p @ inputs[part]).T
+            back[part] += p.T @ weights[:HIDDEN].T
 
 
 def _add_rows(out: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
@@ -231,20 +257,25 @@ def _add_rows(out: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
 
 
 def _descend(weights: np.ndarray, grads: np.ndarray, first: np.ndarray, second: np.ndarray, step: int, pace: float) -> None:
-    """One step of Adam in place; ``first`` and ``second`` are the running means of the gradients and their squares."""
+    """One step of Adam in place, which uses up ``grads``.
+
+    ``first`` and ``second`` are 10 times the running mean of the gradients and 100 times that of their squares.
+    """
+    spread = (100 * (1 - 0.99 ** step)) ** 0.5
+    pace *= spread / (10 * (1 - 0.9 ** step))
     arrays = [a.reshape(-1) for a in (weights, grads, first, second)]
     for at in range(0, weights.size, CACHED_WEIGHTS):
         w, g, m, v = (a[at:at + CACHED_WEIGHTS] for a in arrays)
         m *= 0.9
-        m += 0.1 * g
+        m += g
+        g *= g
         v *= 0.99
-        v += 0.01 * g * g
-        size = v / (1 - 0.99 ** step)
-        np.sqrt(size, out=size)
-        size += 1e-6
-        np.divide(m, size, out=size)
-        size *= pace / (1 - 0.9 ** step)
-        w -= size
+        v += g
+        np.sqrt(v, out=g)
+        g += 1e-6 * spread
+        np.divide(m, g, out=g)
+        g *= pace
+        w -= g
 
 
 def _tokens(text: str | None) -> list[bytes]:
@@ -303,33 +334,44 @@ def _outputs(vocabulary: Vocabulary, words: list[bytes]) -> tuple[np.ndarray, np
     return out, places
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of up to ``JOINED_BYTES``, so that most long texts run beside others."""
+    held, size = [], 0
+    for batch in batches:
+        if held and size + batch.nbytes > JOINED_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(batch)
+        size += batch.nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _score(vocabulary: Vocabulary, network: Network):
     mass = np.log10(vocabulary.rare_mass)
     logs = np.log10(vocabulary.counts + 0.5)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for at in range(0, batch.num_rows, 2048):
-                rows = batch.slice(at, 2048)
-                texts, n_tokens, n_known, base, rare, unsure = [], [], [], [], [], []
-                for text in rows.column(1):
-                    words = _tokens(text.as_py())
-                    out, places = _outputs(vocabulary, words)
-                    known = places >= 0
-                    texts.append(out.astype(np.int16))
-                    n_tokens.append(len(words))
-                    n_known.append(int(known.sum()))
-                    base.append(float(logs[places[known]].sum()))
-                    # Of a word in a rare class, its share of the class; the rest of the sum is joined later.
-                    k = out[out >= NET_WORDS] - NET_WORDS
-                    rare.append(float(logs[places[known & (out >= NET_WORDS)]].sum() - mass[k].sum()))
-                    unsure.append([words[i].decode("utf-8", "surrogatepass") for i in np.flatnonzero(~known)])
-                score = network.log_probability(texts) / np.log(10) + np.array(rare)
-                ids = np.arange(row, row + len(texts))
-                row += len(texts)
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids), *map(pa.array, (n_tokens, n_known, base, score)), pa.array(unsure, pa.list_(pa.string()))],
-                                                 ["id", "row", "n_tokens", "n_known", "base", "score", "rarer"])
+        for rows in _joined(batches):
+            texts, n_tokens, n_known, base, rare, unsure = [], [], [], [], [], []
+            for text in rows.column(1):
+                words = _tokens(text.as_py())
+                out, places = _outputs(vocabulary, words)
+                known = places >= 0
+                texts.append(out.astype(np.int16))
+                n_tokens.append(len(words))
+                n_known.append(int(known.sum()))
+                base.append(float(logs[places[known]].sum()))
+                # Of a word in a rare class, its share of the class; the rest of the sum is joined later.
+                k = out[out >= NET_WORDS] - NET_WORDS
+                rare.append(float(logs[places[known & (out >= NET_WORDS)]].sum() - mass[k].sum()))
+                unsure.append([words[i].decode("utf-8", "surrogatepass") for i in np.flatnonzero(~known)])
+            score = network.log_probability(texts) / np.log(10) + np.array(rare)
+            ids = np.arange(row, row + len(texts))
+            row += len(texts)
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids), *map(pa.array, (n_tokens, n_known, base, score)), pa.array(unsure, pa.list_(pa.string()))],
+                                             ["id", "row", "n_tokens", "n_known", "base", "score", "rarer"])
     return run
 
 
